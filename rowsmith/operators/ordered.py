@@ -120,9 +120,15 @@ def ordered_scan(
         carried[f"{_P}innext"] = F.lead(f"{_P}bmin").over(ws)
     for c in first_of:
         carried[f"{_P}inf_{c}"] = F.first(f"{_P}bf_{c}").over(all_buckets)
-    summary = summary.withColumns(carried).select(*part, *carried.keys())
-
-    out = local.join(summary, on=part, how="inner")
+    summary = summary.withColumns(carried).select(
+        *[F.col(c).alias(f"{_P}j_{c}") for c in part], *carried.keys())
+
+    # Null-safe: a NULL key is a group of its own, as in the windows above.
+    cond = None
+    for c in part:
+        term = F.col(c).eqNullSafe(F.col(f"{_P}j_{c}"))
+        cond = term if cond is None else cond & term
+    out = local.join(summary, cond, how="inner")
     final = {}
     for c in carry:
         final[f"{c}{suffix}"] = F.coalesce(F.col(f"{_P}c_{c}"), F.col(f"{_P}in_{c}"))
