@@ -460,14 +460,14 @@ FROM timeline GROUP BY ticket_id, group_name
 """
 
 CURRENT_TICKET_STATE_SQL = TIMELINE_CTE_SQL + """
-SELECT ticket_id, arg_max(status, restime) AS status, arg_max(group_name, restime) AS group_name,
+SELECT ticket_id, arg_max_null(status, restime) AS status, arg_max_null(group_name, restime) AS group_name,
        to_timestamp(min(restime)) AS first_seen, to_timestamp(max(restime)) AS last_change,
        count(*) AS instants
 FROM timeline GROUP BY ticket_id
 """
 
 TICKET_STATE_AS_OF_SQL = TIMELINE_CTE_SQL + """
-SELECT ticket_id, arg_max(status, restime) AS status, arg_max(group_name, restime) AS group_name,
+SELECT ticket_id, arg_max_null(status, restime) AS status, arg_max_null(group_name, restime) AS group_name,
        to_timestamp(max(restime)) AS since
 FROM timeline WHERE restime <= 1735689600 GROUP BY ticket_id
 """
@@ -488,7 +488,7 @@ OPEN_TICKETS_DAILY_SQL = TIMELINE_CTE_SQL + """
                                      INTERVAL 1 DAY)) AS DATE) AS day
   FROM timeline),
 state AS (
-  SELECT d.day, t.ticket_id, arg_max(t.status, t.restime) AS status
+  SELECT d.day, t.ticket_id, arg_max_null(t.status, t.restime) AS status
   FROM days d JOIN timeline t ON CAST(to_timestamp(t.restime) AS DATE) <= d.day
   GROUP BY d.day, t.ticket_id)
 SELECT day, status, count(*) AS tickets FROM state GROUP BY day, status
