@@ -11,6 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+# On read, the parser hands an unquoted empty field over as ``nullValue`` and a
+# quoted empty field as ``emptyValue``.  A control character that does not
+# occur in the extracts is used as the NULL marker so that the two stay apart:
+# an empty field is NULL, ``""`` is empty text.
+READ_NULL_MARK = "\u0001"
+
 _TEXT_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -42,7 +48,7 @@ def read_csv_strings(spark: SparkSession, path: str, columns=None, sep: str = ",
     may span lines.
     """
     reader = (spark.read.options(**_TEXT_OPTIONS).option("sep", sep).option("encoding", encoding)
-              .option("multiLine", "true").option("nullValue", "").option("emptyValue", ""))
+              .option("multiLine", "true").option("nullValue", READ_NULL_MARK).option("emptyValue", ""))
     if columns is not None:
         return reader.schema(all_text_schema(columns)).csv(path)
     return reader.option("inferSchema", "false").csv(path)
@@ -52,5 +58,5 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """Read a header CSV with declared types; an empty field is NULL, ``NaN``
     is a floating NaN, and a missing path is an error."""
     return (spark.read.options(**_TEXT_OPTIONS).option("multiLine", "true")
-            .option("nullValue", "").option("emptyValue", "").option("nanValue", "NaN")
+            .option("nullValue", READ_NULL_MARK).option("emptyValue", "").option("nanValue", "NaN")
             .option("mode", "PERMISSIVE").schema(schema).csv(path))
