@@ -15,11 +15,13 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -107,6 +109,8 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str],
     1-based sheet row.  ``columns`` are looked up by header name.
     """
     columns = list(columns)
+    # Ship the decoder by value so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     root = folder.rstrip("/")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(root).select("path", "content"))
