@@ -109,3 +109,44 @@ def test_bucket_width_does_not_change_the_timeline(spark, log):
     a = T.finish_timeline(T.timeline_frame(log, bucket_seconds=3600))
     b = T.finish_timeline(T.timeline_frame(log, bucket_seconds=10 ** 12))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_approx_distinct_tickets_bounds(log):
+    approx = T.approx_distinct_tickets_per_status_day(log)
+    exact = T.status_entries_by_day(log).groupBy("day", "status").agg(
+        F.countDistinct("objectid").alias("exact"))
+    rows = approx.join(exact, ["day", "status"], "full").collect()
+    assert rows and all(r.approx_tickets is not None and r.exact is not None for r in rows)
+    errs = [abs(r.approx_tickets - r.exact) / r.exact for r in rows]
+    assert max(errs) <= 0.15 and sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
+    assert all(r.approx_tickets == r.exact for r in rows if r.exact <= 100)
+
+
+def test_approx_duration_quantiles_rank_bounds(frame):
+    got = {r.status: r for r in T.approx_status_duration_quantiles(frame).collect()}
+    values = {}
+    for r in T.finish_timeline(frame).where("duration_hours is not null").select("status", "duration_hours").collect():
+        values.setdefault(r.status, []).append(r.duration_hours)
+    assert set(got) == set(values)
+    for status, xs in values.items():
+        xs.sort()
+        n = len(xs)
+        assert got[status].episodes == n
+        for p, v in ((0.5, got[status].p50_hours), (0.9, got[status].p90_hours)):
+            lo, hi = sum(x < v for x in xs), sum(x <= v for x in xs)
+            assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+def test_ordered_scan_null_keys_and_bucket_edges(spark):
+    from rowsmith.operators.ordered import ordered_scan
+
+    rows = [(None, 1, 0, 5), (None, 2, 0, None), (None, 3, 1, None), ("a", 1, 0, None), ("a", 2, 2, 7),
+            ("a", 3, 2, None), ("a", 4, 5, 1)]
+    df = spark.createDataFrame(rows, "k string, t int, b int, v int")
+    out = {(r.k, r.t): (r.v_filled, r.v_cum, r.prev_t, r.next_t, r.v_before)
+           for r in ordered_scan(df, ["k"], "t", "b", carry=["v"], carry_before=["v"], running_sum=["v"],
+                                 prev_order="prev_t", next_order="next_t").collect()}
+    assert out[(None, 3)] == (5, 5, 2, None, 5)
+    assert out[("a", 1)] == (None, None, None, 2, None)
+    assert out[("a", 3)] == (7, 7, 2, 4, 7)
+    assert out[("a", 4)] == (1, 8, 3, None, 7)
