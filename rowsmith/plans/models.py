@@ -50,15 +50,22 @@ def _categorical_stages(cols):
 INCOME_CATEGORIES = ("EDUCATION_N", "FAMILY_STATUS_N", "GENDER_N", "INCOME_TYPE_N", "DEBT_N", "PURPOSE_CATEGORY_N")
 
 
+def finite(c) -> F.Column:
+    """The value as DOUBLE when it is a finite number, else NULL."""
+    col = (F.col(c) if isinstance(c, str) else c).cast("double")
+    return F.when(~F.isnan(col) & (F.abs(col) < F.lit(float("inf"))), col)
+
+
 def income_features(clean: DataFrame) -> DataFrame:
-    dob = F.trim("DOB_YEARS").try_cast("double")
+    """Numeric features are finite with 0 plus a missing flag for gaps."""
+    days = finite("DAYS_EMPLOYED")
     return clean.withColumns({
-        "children_f": F.coalesce(F.col("CHILDREN").cast("double"), F.lit(0.0)),
-        "children_missing": F.col("CHILDREN").isNull().cast("double"),
-        "employed_years": F.coalesce(F.abs(F.col("DAYS_EMPLOYED").cast("double")) / 365.0, F.lit(0.0)),
-        "employed_missing": F.col("DAYS_EMPLOYED").isNull().cast("double"),
-        "pensioner_days": (F.col("DAYS_EMPLOYED") > 0).cast("double"),
-        "age_f": F.coalesce(dob, F.lit(0.0)),
+        "children_f": F.coalesce(finite("CHILDREN"), F.lit(0.0)),
+        "children_missing": finite("CHILDREN").isNull().cast("double"),
+        "employed_years": F.coalesce(F.abs(days) / 365.0, F.lit(0.0)),
+        "employed_missing": days.isNull().cast("double"),
+        "pensioner_days": F.coalesce((days > 0).cast("double"), F.lit(0.0)),
+        "age_f": F.coalesce(finite(F.trim("DOB_YEARS").try_cast("double")), F.lit(0.0)),
         **{c: category(F.lower(F.trim(c[:-2]))) for c in INCOME_CATEGORIES},
     })
 
