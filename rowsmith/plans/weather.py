@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.numbers import classify_threshold, kelvin_to_celsius
+from rowsmith.functions.text import format_message
 from rowsmith.functions.payloads import is_json_object, number_at, parse_payload
 from rowsmith.session import read_table, workspace
 from rowsmith.sources.tables import overwrite_table
@@ -22,6 +23,9 @@ PROVIDERS = {"aurora": ("$.main.temp", "K"), "borealis": ("$.fact.temp", "C")}
 WARM_ABOVE = 15
 LATE_AFTER_SECONDS = 3600
 DISAGREE_ABOVE = "2.00"
+# Report text per city and hour; DECIMAL(…,2) values print with two decimals
+# and missing ones as 'n/a'.
+REPORT_TEMPLATE = "Weather in %s\naurora: %s degrees\nborealis: %s degrees"
 PAYLOAD_COLUMNS = ("reading_id", "provider", "city", "observed_at", "received_at", "payload")
 
 
@@ -67,18 +71,12 @@ def _pick(provider: str) -> Column:
     return F.max(F.when(ok, F.struct("received_at", "reading_id", "celsius_dec"))).getField("celsius_dec")
 
 
-def _fmt(c: Column) -> Column:
-    """Two-decimal text of a DECIMAL(…,2) value, 'n/a' when missing."""
-    return F.coalesce(c.cast("string"), F.lit("n/a"))
-
-
 def provider_report(payloads: DataFrame) -> DataFrame:
     """Both providers side by side per (city, observed_at), latest delivery wins."""
     per = with_celsius(payloads).groupBy("city", "observed_at").agg(
         _pick("aurora").alias("a"), _pick("borealis").alias("b"))
     per = per.where(F.col("a").isNotNull() | F.col("b").isNotNull())
-    message = F.concat(F.lit("Weather in "), F.col("city"), F.lit("\naurora: "), _fmt(F.col("a")),
-                       F.lit(" degrees\nborealis: "), _fmt(F.col("b")), F.lit(" degrees"))
+    message = format_message(REPORT_TEMPLATE, "city", F.col("a").cast("string"), F.col("b").cast("string"))
     return per.select("city", "observed_at", F.col("a").cast("double").alias("aurora_c"),
                       F.col("b").cast("double").alias("borealis_c"), message.alias("message"),
                       "a", "b")

@@ -114,3 +114,12 @@ def test_article_upsert_is_rerun_safe(spark, sf_dir, scratch_dir):
     assert seed_ids[1][4] in ("seed_a", "seed_b") and seed_ids[2][4] == "seed_c"
     expected_ids = {r.id for r in A.news_feed_rows(feed).where("id is not null").select("id").distinct().collect()}
     assert set(ids) == expected_ids | {1, 2}
+
+
+def test_articles_can_be_stamped(spark, sf_dir, scratch_dir):
+    import datetime as dt
+
+    at = dt.datetime(2024, 5, 1, 12, 0)
+    out = A.seed_and_append(spark, A.read_feed(spark, sf_dir), os.path.join(scratch_dir, "stamped"),
+                            stamp_at=at, stamp=True)
+    assert {r.dt for r in out.select("dt").distinct().collect()} == {at}
