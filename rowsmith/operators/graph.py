@@ -31,19 +31,20 @@ def bipartite_components(edges: DataFrame, left: str, right: str, nodes: DataFra
         all_nodes = all_nodes.unionByName(nodes.select(left).where(F.col(left).isNotNull()))
     labels = cut_lineage(all_nodes.distinct().withColumn("label", F.col(left)))
     rounds = 0
+    previous = None
     while True:
         rounds += 1
         right_label = e.join(labels, left).groupBy(right).agg(F.min("label").alias("rl"))
         proposed = e.join(right_label, right).groupBy(left).agg(F.min("rl").alias("pl"))
         updated = labels.join(proposed, left, "left").select(
             left, F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
-            (F.col("pl") < F.col("label")).alias("changed"))
+            F.coalesce(F.col("pl") < F.col("label"), F.lit(False)).alias("changed"))
         updated = cut_lineage(updated) if rounds % checkpoint_every == 0 else updated.persist()
-        changed = updated.where(F.col("changed")).limit(1).count()
-        old = labels
+        changed = updated.where(F.col("changed")).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated if updated.is_cached else None
         labels = updated.select(left, "label")
-        if old.is_cached:
-            old.unpersist()
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))

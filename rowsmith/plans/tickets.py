@@ -285,9 +285,14 @@ def quarantine_log(log: DataFrame) -> DataFrame:
     distinct = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     lname = F.lower("fieldname")
     tracked_any_case = lname.isin([f.lower() for f in TRACKED_FIELDS])
-    w = Window.partitionBy("objectid", "restime", lname)
-    value = F.when(tracked_any_case, F.col("fieldvalue"))
-    conflict = F.min(value).over(w) != F.max(value).over(w)
+    # Value range per (ticket, instant, field): aggregated map-side and joined
+    # back, so a very busy instant is never gathered into one task.
+    ranges = (distinct.where(tracked_any_case)
+              .groupBy(F.col("objectid").alias("r_id"), F.col("restime").alias("r_time"), lname.alias("r_name"))
+              .agg(F.min("fieldvalue").alias("lo"), F.max("fieldvalue").alias("hi")))
+    distinct = distinct.join(ranges, (F.col("objectid") == F.col("r_id")) & (F.col("restime") == F.col("r_time"))
+                             & (lname == F.col("r_name")), "left")
+    conflict = F.col("lo") != F.col("hi")
     reason = (F.when(F.col("fieldvalue").isNull(), "null_value")
               .when(~tracked_any_case, "untracked")
               .when(~F.col("fieldname").isin(list(TRACKED_FIELDS)), "field_spelling")
