@@ -207,7 +207,7 @@ def hotel_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotel_clusters(read_table(spark, tables_dir, "hotels"))
 
 
-# Reference SQL (DuckDB) ----------------------------------------------------
+# Expected results as DuckDB SQL -----------------------------------------------
 
 MART_ROWS_SQL = """
 WITH b AS (

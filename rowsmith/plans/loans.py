@@ -123,7 +123,7 @@ def sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample_by_income_type(read_applications(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) ----------------------------------------------------
+# Expected results as DuckDB SQL -----------------------------------------------
 
 _NUM = DECIMAL_TEXT_PATTERN
 CLEAN_APPLICATIONS_SQL = f"""

@@ -127,7 +127,7 @@ def checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule_check_summary(reasons, gapped_loans(schedules))
 
 
-# Reference SQL (DuckDB) ----------------------------------------------------
+# Expected results as DuckDB SQL -----------------------------------------------
 
 _RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 CUMULATIVE_PAYMENTS_SQL = f"""

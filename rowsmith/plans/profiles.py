@@ -21,7 +21,7 @@ def null_profile_all(spark: SparkSession, tables_dir: str, tables=RAW_TABLES) ->
 
 
 def null_profile_all_sql(tables_and_columns: dict[str, list[str]]) -> str:
-    """Reference SQL for the profile, given each table's columns."""
+    """DuckDB SQL stating the profile, given each table's columns."""
     parts = []
     for t, cols in tables_and_columns.items():
         for c in cols:

@@ -250,7 +250,7 @@ MAX_LEGACY_GROUPS = 100_000
 
 
 def legacy_status_group_pairs(log: DataFrame) -> DataFrame:
-    """The original query's pairing as written, for reconciliation.
+    """The legacy timeline query's pairing as written, for reconciliation.
 
     Every status instant is paired with every distinct group value of the
     whole log.  The group-value side is reduced to its distinct values before
@@ -408,7 +408,7 @@ def partitioned_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the jobs above return, used by
+# DuckDB SQL stating what the jobs above return, used by
 # the tests as an independent check.  Tables are views named as the inputs.
 # ---------------------------------------------------------------------------
 

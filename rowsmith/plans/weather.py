@@ -170,7 +170,7 @@ def quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_city_quantiles(read_payloads(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) ----------------------------------------------------
+# Expected results as DuckDB SQL -----------------------------------------------
 
 CELSIUS_SQL = """
 SELECT *,

@@ -129,7 +129,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
             assert _close(x, y), f"row {i} col {j}: {x!r} != {y!r}\nactual={a}\nexpected={e}"
 
 
-class Oracle:
+class DuckTables:
     """DuckDB over the parquet tables of one folder, views named like the tables."""
 
     def __init__(self, folder: str):
@@ -146,8 +146,8 @@ class Oracle:
 
 
 @pytest.fixture(scope="session")
-def oracle(sf_dir) -> Oracle:
-    return Oracle(sf_dir)
+def duck(sf_dir) -> DuckTables:
+    return DuckTables(sf_dir)
 
 
 def spark_rows(df) -> list[tuple]:
@@ -155,11 +155,11 @@ def spark_rows(df) -> list[tuple]:
 
 
 @pytest.fixture
-def check(oracle):
+def check(duck):
     """check(df, sql, ordered=False): Spark result equals the DuckDB result."""
 
     def _check(df, sql, ordered=False):
-        expected = oracle.rows(sql)
+        expected = duck.rows(sql)
         actual = spark_rows(df)
         assert_same_rows(actual, expected, ordered=ordered)
         return actual

@@ -21,7 +21,7 @@ def test_mart_rows_match_sql(spark, inputs, check):
     check(B.mart_rows(*inputs, B.rates_table(spark)), B.MART_ROWS_SQL)
 
 
-def test_mart_ids_are_gap_free_and_continue(spark, inputs, scratch_dir, oracle):
+def test_mart_ids_are_gap_free_and_continue(spark, inputs, scratch_dir):
     target = os.path.join(scratch_dir, "mart")
     rows = B.mart_rows(*inputs, B.rates_table(spark))
     n = rows.count()
@@ -72,6 +72,7 @@ def test_approx_guests_within_bounds(inputs):
 
 
 def test_booking_edge_cases(spark):
+    # bookings, guest and hotel made up for the test
     bookings = spark.createDataFrame([
         (1, "2024-02-30", "A", 10, 10.0, "USD"),      # impossible date
         (1, "2024/03/07", "A", 10, 1.005, "EUR"),     # half-up rounding in decimals

@@ -34,6 +34,7 @@ def test_quarantine_matches_sql(raw, check):
 
 
 def test_cleaning_edge_cases(spark):
+    # application rows made up for the test, with bad numbers and overlapping purposes
     rows = [("1.0", " -5.5 ", "30", "Высшее", "женат", "F", "сотрудник", "0", "100", "покупка авто"),
             ("1", "-5.5", "30", "Высшее", "женат", "F", "сотрудник", "0", "100.0", "покупка авто"),
             ("два", "n/a", "40", "среднее", None, "M", "сотрудник", "1", None, "свадьба и жильё"),
@@ -83,6 +84,7 @@ def test_club_counts_match_sql(players_raw, check):
 
 
 def test_age_band_edges(spark):
+    # player rows made up for the test, one per band edge
     ages = ["19", "20", "30", "31", "36", "37", " 25", "x"]
     rows = [(str(i), "n", a, "c", "Club", "p", "1", "v", None, None) for i, a in enumerate(ages)]
     raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in P.SHEET_COLUMNS))

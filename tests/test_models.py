@@ -1,4 +1,4 @@
-"""Learning jobs: judged on held-out rows against simple baselines."""
+"""Learning jobs: checked on held-out rows against simple baselines."""
 
 from __future__ import annotations
 

@@ -21,6 +21,7 @@ from rowsmith.sources.workbooks import column_index, read_workbooks
 
 
 def test_csv_round_trip_keeps_text(spark, scratch_dir):
+    # text made up for the test: spaces, commas, quotes, line breaks, empty and NULL
     rows = [(" padded ", "a,b", 'say "hi"', "двa"), ("", None, "line\nbreak", " "), (None, "", "x", "y")]
     df = spark.createDataFrame(rows * 2, "c1 string, c2 string, c3 string, c4 string")
     path = os.path.join(scratch_dir, "csv")
@@ -85,6 +86,7 @@ def test_workbooks_read_sparse_shared_and_inline_cells(spark, scratch_dir):
 def test_jdbc_query_runs_in_database_and_slices_agree(spark):
     url = "jdbc:derby:memory:rowsmith_test;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # log rows made up for the test, with repeats
     rows = [(i, i * 10, "status" if i % 2 else "other", None if i % 3 == 0 else f"v{i}") for i in range(50)]
     rows += rows[:5]
     df = spark.createDataFrame(rows, "objectid long, restime long, fieldname string, fieldvalue string")

@@ -31,6 +31,7 @@ def test_job_components(spark, sf_dir, check):
 
 
 def test_components_by_hand(spark):
+    # staff rows made up for the test
     rows = [("e3", "j1"), ("e2", "j1"), ("e2", "j2"), ("e9", "j2"), ("e5", None), ("e7", "j7")]
     staff = spark.createDataFrame([(e, None, None, None, j, None) for e, j in rows],
                                   ", ".join(f"{c} string" for c in S.COLUMNS))

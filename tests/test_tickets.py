@@ -77,6 +77,7 @@ def _log(spark, rows):
 
 
 def test_hand_made_timeline(spark):
+    # change-log rows made up for the test
     rows = [
         (1, 100, "GNAME2", "g1"),          # group first
         (1, 200, "status", "open"),
