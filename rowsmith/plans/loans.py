@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.functions.bands import Band, assign_bands
 from rowsmith.functions.text import (
     DECIMAL_TEXT_PATTERN, categorize_by_keywords, decimal_text_to_float, decimal_text_to_int, is_blank,
 )
@@ -68,6 +69,26 @@ def purpose_category_counts(clean: DataFrame) -> DataFrame:
         F.avg("TOTAL_INCOME2").alias("mean_income"))
 
 
+# Income bands (roubles, inclusive lower edge), first match wins; the rest is
+# "unknown" (no income, not even an imputed one).
+INCOME_BANDS = (
+    Band("under_100k", upper=100_000, strict_upper=True),
+    Band("100k_200k", lower=100_000, upper=200_000, strict_upper=True),
+    Band("200k_500k", lower=200_000, upper=500_000, strict_upper=True),
+    Band("500k_plus", lower=500_000),
+)
+
+
+def debt_rate_by_income_band(clean: DataFrame) -> DataFrame:
+    """Share of applicants with a debt ('1') per income band (on TOTAL_INCOME2)
+    and purpose category, NULL category kept as its own group."""
+    band = assign_bands(F.col("TOTAL_INCOME2").cast("double"), INCOME_BANDS, "unknown")
+    return clean.groupBy(band.alias("income_band"), F.col("PURPOSE_CATEGORY").alias("purpose_category")).agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.count_if(F.col("DEBT") == F.lit("1")).alias("with_debt")).withColumn(
+        "debt_rate", F.col("with_debt") / F.col("applications"))
+
+
 def numeric_text_reasons(raw: DataFrame) -> DataFrame:
     """One row per raw row and numeric text column with the first failing check:
     null, empty, not_a_number, negative, else ok."""
@@ -119,6 +140,10 @@ def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_counts(reasons)
 
 
+def debt_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return debt_rate_by_income_band(clean_applications(read_applications(spark, tables_dir)))
+
+
 def sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample_by_income_type(read_applications(spark, tables_dir))
 
@@ -186,3 +211,14 @@ SELECT col_name,
   count(*) AS rows
 FROM cells GROUP BY ALL
 """
+
+DEBT_RATE_BY_INCOME_BAND_SQL = f"""
+WITH clean AS ({CLEAN_APPLICATIONS_SQL})
+SELECT CASE WHEN TOTAL_INCOME2 < 100000 THEN 'under_100k' WHEN TOTAL_INCOME2 < 200000 THEN '100k_200k'
+            WHEN TOTAL_INCOME2 < 500000 THEN '200k_500k' WHEN TOTAL_INCOME2 >= 500000 THEN '500k_plus'
+            ELSE 'unknown' END AS income_band,
+       PURPOSE_CATEGORY AS purpose_category, count(*) AS applications,
+       count(*) FILTER (WHERE DEBT = '1') AS with_debt,
+       count(*) FILTER (WHERE DEBT = '1') / count(*) AS debt_rate
+FROM clean GROUP BY ALL
+"""

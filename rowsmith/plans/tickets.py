@@ -53,7 +53,8 @@ def timeline_frame(log: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFra
     """The state timeline with exact integer times kept for later sums.
 
     Columns: ticket_id, restime, next_restime, status, group_name, assigned,
-    status_before (the filled status of the previous instant), first_restime.
+    status_before / group_before (the filled values of the previous instant),
+    first_restime.
     """
     rows = tracked_rows(log).withColumn(
         "bucket", F.floor(F.col("restime") / F.lit(bucket_seconds)).cast("long"))
@@ -66,7 +67,7 @@ def timeline_frame(log: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFra
         flags={"assigned": GROUP_FIELD}, extra_keys=["bucket"])
     scanned = ordered_scan(
         instants, ["objectid"], "restime", "bucket",
-        carry=["status_value", "group_value"], carry_before=["status_value"],
+        carry=["status_value", "group_value"], carry_before=["status_value", "group_value"],
         next_order="next_restime", first_of=["assigned", "restime"])
     unassigned_start = F.col("assigned_first").isNull()
     return scanned.select(
@@ -77,6 +78,9 @@ def timeline_frame(log: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFra
         F.coalesce(F.col("group_value_filled"), F.when(unassigned_start, F.lit(""))).alias("group_name"),
         F.col("assigned").cast("int").alias("assigned"),
         F.col("status_value_before").alias("status_before"),
+        F.coalesce(F.col("group_value_before"),
+                   F.when(unassigned_start & (F.col("restime") != F.col("restime_first")), F.lit("")))
+        .alias("group_before"),
         F.col("restime_first").alias("first_restime"),
         "bucket",
     )
@@ -165,6 +169,46 @@ def status_transition_counts(frame: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("ticket_id").alias("tickets"))
 
 
+def group_transition_counts(frame: DataFrame) -> DataFrame:
+    """Hand-offs between support groups: consecutive instants whose filled
+    group differs (NULL differs from a value), counted per (from, to)."""
+    moved = frame.where((F.col("restime") != F.col("first_restime"))
+                        & ~F.col("group_before").eqNullSafe(F.col("group_name")))
+    return moved.groupBy(F.col("group_before").alias("from_group"), F.col("group_name").alias("to_group")).agg(
+        F.count(F.lit(1)).alias("handoffs"), F.countDistinct("ticket_id").alias("tickets"))
+
+
+RESOLVED_STATUS = "resolved"
+REOPENED_STATUS = "reopened"
+
+
+def reopen_rates(frame: DataFrame) -> DataFrame:
+    """Per UTC month and support group: tickets entering 'resolved', and how
+    many of those resolutions were followed directly by 'reopened'.
+
+    A resolution is an instant whose filled status becomes 'resolved'; it is
+    reopened when the ticket's next status change goes to 'reopened'.  The
+    month and group are those of the resolving instant.  The next change is
+    found with the bucketed ordered scan and an equi-join on (ticket, time),
+    never by pairing a ticket's resolutions with all its later rows.
+    """
+    changes = frame.where((F.col("restime") == F.col("first_restime"))
+                          | ~F.col("status_before").eqNullSafe(F.col("status"))).select(
+        "ticket_id", "restime", "bucket", "status", "group_name")
+    with_next = ordered_scan(changes, ["ticket_id"], "restime", "bucket",
+                             next_order="next_change")
+    resolved = with_next.where(F.col("status") == F.lit(RESOLVED_STATUS))
+    following = changes.select(F.col("ticket_id").alias("n_id"), F.col("restime").alias("n_time"),
+                               F.col("status").alias("next_status"))
+    joined = resolved.join(following, (F.col("ticket_id") == F.col("n_id"))
+                           & (F.col("next_change") == F.col("n_time")), "left")
+    month = F.trunc(F.to_date(F.timestamp_seconds("restime")), "month")
+    return joined.groupBy(month.alias("month"), "group_name").agg(
+        F.count(F.lit(1)).alias("resolutions"),
+        F.count_if(F.col("next_status") == F.lit(REOPENED_STATUS)).alias("reopens")).withColumn(
+        "reopen_rate", F.col("reopens") / F.col("resolutions"))
+
+
 def open_tickets_daily(frame: DataFrame) -> DataFrame:
     """Tickets per status at the end of every UTC day of the timeline's span.
 
@@ -347,6 +391,14 @@ def time_in_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return time_in_group(timeline_frame(read_log(spark, tables_dir)))
 
 
+def group_transition_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return group_transition_counts(timeline_frame(read_log(spark, tables_dir)))
+
+
+def reopen_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reopen_rates(timeline_frame(read_log(spark, tables_dir)))
+
+
 def current_ticket_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_ticket_state(timeline_frame(read_log(spark, tables_dir)))
 
@@ -561,3 +613,27 @@ SELECT DISTINCT objectid, restime, fieldname, fieldvalue,
        CAST(date_trunc('month', to_timestamp(restime) AT TIME ZONE 'UTC') AS DATE) AS month
 FROM ticket_log
 """
+
+GROUP_TRANSITION_COUNTS_SQL = TIMELINE_CTE_SQL + """
+, pairs AS (
+  SELECT ticket_id, lag(group_name) OVER (PARTITION BY ticket_id ORDER BY restime) AS from_group,
+         group_name AS to_group, rn FROM timeline)
+SELECT from_group, to_group, count(*) AS handoffs, count(DISTINCT ticket_id) AS tickets
+FROM pairs WHERE rn > 1 AND from_group IS DISTINCT FROM to_group
+GROUP BY from_group, to_group
+"""
+
+REOPEN_RATES_SQL = TIMELINE_CTE_SQL + """
+, changes AS (
+  SELECT ticket_id, restime, group_name, status,
+         lag(status) OVER (PARTITION BY ticket_id ORDER BY restime) AS prev_status, rn
+  FROM timeline),
+moves AS (SELECT * FROM changes WHERE rn = 1 OR prev_status IS DISTINCT FROM status),
+ordered_moves AS (
+  SELECT *, lead(status) OVER (PARTITION BY ticket_id ORDER BY restime) AS next_status FROM moves)
+SELECT CAST(date_trunc('month', to_timestamp(restime)) AS DATE) AS month, group_name,
+       count(*) AS resolutions, count(*) FILTER (WHERE next_status = 'reopened') AS reopens,
+       count(*) FILTER (WHERE next_status = 'reopened') / count(*) AS reopen_rate
+FROM ordered_moves WHERE status = 'resolved'
+GROUP BY ALL
+"""

@@ -96,3 +96,7 @@ def test_age_band_edges(spark):
 def test_null_profile_all_matches_sql(spark, sf_dir, check):
     cols = {t: pq.read_schema(f"{sf_dir}/{t}.parquet").names for t in profiles.RAW_TABLES}
     check(profiles.null_profile_all(spark, sf_dir), profiles.null_profile_all_sql(cols))
+
+
+def test_debt_rate_by_income_band_matches_sql(raw, check):
+    check(L.debt_rate_by_income_band(L.clean_applications(raw)), L.DEBT_RATE_BY_INCOME_BAND_SQL)

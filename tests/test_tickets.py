@@ -151,3 +151,11 @@ def test_ordered_scan_null_keys_and_bucket_edges(spark):
     assert out[("a", 1)] == (None, None, None, 2, None)
     assert out[("a", 3)] == (7, 7, 2, 4, 7)
     assert out[("a", 4)] == (1, 8, 3, None, 7)
+
+
+def test_group_transitions_match_sql(frame, check):
+    check(T.group_transition_counts(frame), T.GROUP_TRANSITION_COUNTS_SQL)
+
+
+def test_reopen_rates_match_sql(frame, check):
+    check(T.reopen_rates(frame), T.REOPEN_RATES_SQL)
