@@ -209,14 +209,15 @@ def reopen_rates(frame: DataFrame) -> DataFrame:
         "reopen_rate", F.col("reopens") / F.col("resolutions"))
 
 
-def open_tickets_daily(frame: DataFrame) -> DataFrame:
+def open_tickets_daily(frame: DataFrame, last_restime: int | None = None) -> DataFrame:
     """Tickets per status at the end of every UTC day of the timeline's span.
 
     Each ticket contributes one segment per active day: it sits in that day's
     closing status until its next active day.  Segments become +1/-1 deltas
     per (day, status); a running sum per status gives the counts, and each
     count row is expanded over the days until the status's next delta, so no
-    ticket x day product is ever built.
+    ticket x day product is ever built.  ``last_restime`` (the latest instant,
+    which closes the span) is read from ``frame`` when not given.
     """
     day = F.to_date(F.timestamp_seconds("restime"))
     closing = (frame.groupBy("ticket_id", day.alias("day"))
@@ -228,10 +229,11 @@ def open_tickets_daily(frame: DataFrame) -> DataFrame:
         segments.where(F.col("until").isNotNull()).select(
             F.col("until").alias("day"), "status", F.lit(-1).alias("d")))
     per_day = deltas.groupBy("day", "status").agg(F.sum("d").alias("d"))
-    bounds = frame.agg(F.min("restime").alias("lo"), F.max("restime").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    if last_restime is None:
+        last_restime = frame.agg(F.max("restime")).first()[0]
+    if last_restime is None:
         return per_day.select("day", "status", F.col("d").cast("long").alias("tickets")).limit(0)
-    last_day = _dt.datetime.fromtimestamp(bounds["hi"], _dt.timezone.utc).date()
+    last_day = _dt.datetime.fromtimestamp(last_restime, _dt.timezone.utc).date()
     ws = Window.partitionBy("status").orderBy("day")
     counted = per_day.select(
         "day", "status",
@@ -416,7 +418,11 @@ def status_transition_counts_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def open_tickets_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return open_tickets_daily(timeline_frame(read_log(spark, tables_dir)))
+    log = read_log(spark, tables_dir)
+    # The latest instant is the latest tracked row: one pruned scan, instead
+    # of evaluating the whole timeline a second time on the driver's behalf.
+    last = tracked_rows(log.select("restime", "fieldname")).agg(F.max("restime")).first()[0]
+    return open_tickets_daily(timeline_frame(log), last)
 
 
 def activity_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from rowsmith.plans import tickets as T
 from rowsmith.plans import weather as W
 from rowsmith.streaming.incremental import hash_bucket, recompute_touched, run_until_caught_up
 
-# Routing buckets of the incremental targets; raise with the data volume so a
-# bucket rewrite stays a small share of the table.
+# Default routing buckets of the incremental targets; raise with the data
+# volume so that one bucket rewrite stays a small share of the table.
 ROUTE_BUCKETS = 64
 
 
@@ -60,29 +60,30 @@ def _payload_schema():
     ])
 
 
-def daily_city_temperatures(history: DataFrame) -> DataFrame:
+def daily_city_temperatures(history: DataFrame, buckets: int = ROUTE_BUCKETS) -> DataFrame:
     """Per (city, day): deduplicated readings with a temperature, both providers."""
     readings = W.with_celsius(W.dedupe_deliveries(history.drop("route"))).where(
         F.col("celsius_dec").isNotNull())
     c = F.col("celsius_dec").cast("double")
     return readings.groupBy("city", F.to_date("observed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"), F.min(c).alias("min_c"), F.max(c).alias("max_c"),
-        F.avg(c).alias("mean_c")).withColumn("route", _day_route(F.col("day")))
+        F.avg(c).alias("mean_c")).withColumn("route", _day_route(F.col("day"), buckets))
 
 
-def _day_route(day):
-    return F.pmod(F.datediff(day, F.lit("1970-01-01").cast("date")), F.lit(ROUTE_BUCKETS)).cast("int")
+def _day_route(day, buckets: int):
+    return F.pmod(F.datediff(day, F.lit("1970-01-01").cast("date")), F.lit(buckets)).cast("int")
 
 
 def daily_city_temperature_stream(spark: SparkSession, landing: str, target: str, history: str,
                                   checkpoint: str, max_files: int | None = None,
-                                  available_now: bool = True):
+                                  available_now: bool = True, buckets: int = ROUTE_BUCKETS):
     """Daily city summary kept exact under late and repeated deliveries."""
     stream = _source(spark, landing, _payload_schema(), max_files).withColumn(
-        "route", _day_route(F.to_date("observed_at")))
+        "route", _day_route(F.to_date("observed_at"), buckets))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        recompute_touched(df, batch_id, history, target, "route", daily_city_temperatures)
+        recompute_touched(df, batch_id, history, target, "route",
+                          lambda h: daily_city_temperatures(h, buckets))
 
     return _start(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
 
@@ -96,47 +97,52 @@ def _log_schema():
                        StructField("fieldname", StringType()), StructField("fieldvalue", StringType())])
 
 
-def _timeline_for(history: DataFrame) -> DataFrame:
+def _timeline_for(history: DataFrame, buckets: int) -> DataFrame:
     return T.status_timeline(history.drop("ticket_bucket")).withColumn(
-        "ticket_bucket", hash_bucket(["ticket_id"], ROUTE_BUCKETS))
+        "ticket_bucket", hash_bucket(["ticket_id"], buckets))
 
 
-def _time_in_status_for(history: DataFrame) -> DataFrame:
+def _time_in_status_for(history: DataFrame, buckets: int) -> DataFrame:
     frame = T.timeline_frame(history.drop("ticket_bucket"))
     seconds = F.col("next_restime") - F.col("restime")
     return frame.groupBy("ticket_id", "status").agg(
         (F.sum(seconds) / F.lit(3600.0)).alias("total_hours")).withColumn(
-        "ticket_bucket", hash_bucket(["ticket_id"], ROUTE_BUCKETS))
+        "ticket_bucket", hash_bucket(["ticket_id"], buckets))
 
 
-def _ticket_stream(spark, landing, max_files):
+def _ticket_stream(spark, landing, max_files, buckets):
     return _source(spark, landing, _log_schema(), max_files).withColumn(
-        "ticket_bucket", hash_bucket(["objectid"], ROUTE_BUCKETS))
+        "ticket_bucket", hash_bucket(["objectid"], buckets))
 
 
 def status_timeline_stream(spark: SparkSession, landing: str, target: str, history: str,
-                           checkpoint: str, max_files: int | None = None, available_now: bool = True):
+                           checkpoint: str, max_files: int | None = None, available_now: bool = True,
+                           buckets: int = ROUTE_BUCKETS):
     """Timeline table upserted per touched ticket bucket; late rows rewrite
-    their ticket's neighbouring rows instead of duplicating them."""
+    their ticket's neighbouring rows instead of duplicating them.  Keep
+    ``buckets`` fixed for the life of a checkpoint."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        recompute_touched(df, batch_id, history, target, "ticket_bucket", _timeline_for)
+        recompute_touched(df, batch_id, history, target, "ticket_bucket",
+                          lambda h: _timeline_for(h, buckets))
 
-    return _start(_ticket_stream(spark, landing, max_files).writeStream.foreachBatch(batch),
+    return _start(_ticket_stream(spark, landing, max_files, buckets).writeStream.foreachBatch(batch),
                   checkpoint, available_now)
 
 
 def time_in_status_stream(spark: SparkSession, landing: str, target: str, history: str,
-                          checkpoint: str, max_files: int | None = None, available_now: bool = True):
+                          checkpoint: str, max_files: int | None = None, available_now: bool = True,
+                          buckets: int = ROUTE_BUCKETS):
     """Time-in-status report merged per touched ticket bucket; pairs that a
     late row makes disappear are removed with their bucket's rewrite."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        recompute_touched(df, batch_id, history, target, "ticket_bucket", _time_in_status_for)
+        recompute_touched(df, batch_id, history, target, "ticket_bucket",
+                          lambda h: _time_in_status_for(h, buckets))
 
-    return _start(_ticket_stream(spark, landing, max_files).writeStream.foreachBatch(batch),
+    return _start(_ticket_stream(spark, landing, max_files, buckets).writeStream.foreachBatch(batch),
                   checkpoint, available_now)
 
 
-def hourly_status_changes(history: DataFrame) -> DataFrame:
+def hourly_status_changes(history: DataFrame, buckets: int = ROUTE_BUCKETS) -> DataFrame:
     """Per UTC hour and status: distinct status rows and distinct tickets."""
     rows = history.drop("route").dropDuplicates(list(T.LOG_COLUMNS))
     rows = rows.where((F.lower("fieldname") == F.lit(T.STATUS_FIELD)) & F.col("fieldvalue").isNotNull())
@@ -144,22 +150,22 @@ def hourly_status_changes(history: DataFrame) -> DataFrame:
     return rows.groupBy(hour_key.alias("hour_key"), F.col("fieldvalue").alias("status")).agg(
         F.count(F.lit(1)).alias("changes"), F.countDistinct("objectid").alias("tickets")).withColumns({
             "hour_start": F.timestamp_seconds(F.col("hour_key") * F.lit(3600)),
-            "route": F.pmod(F.col("hour_key"), F.lit(ROUTE_BUCKETS)).cast("int")})
+            "route": F.pmod(F.col("hour_key"), F.lit(buckets)).cast("int")})
 
 
 def hourly_status_changes_stream(spark: SparkSession, landing: str, target: str, history: str,
                                  checkpoint: str, max_files: int | None = None,
-                                 available_now: bool = True):
+                                 available_now: bool = True, buckets: int = ROUTE_BUCKETS):
     """Status changes per UTC hour and status; late rows update their hour.
 
-    The target is partitioned by the hour number modulo ``ROUTE_BUCKETS``."""
+    The target is partitioned by the hour number modulo ``buckets``."""
     stream = _source(spark, landing, _log_schema(), max_files)
     stream = stream.where((F.lower("fieldname") == F.lit(T.STATUS_FIELD)) & F.col("fieldvalue").isNotNull())
     hour_key = F.floor(F.col("restime") / F.lit(3600)).cast("long")
-    stream = stream.withColumn("route", F.pmod(hour_key, F.lit(ROUTE_BUCKETS)).cast("int"))
+    stream = stream.withColumn("route", F.pmod(hour_key, F.lit(buckets)).cast("int"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        recompute_touched(df, batch_id, history, target, "route", hourly_status_changes)
+        recompute_touched(df, batch_id, history, target, "route", lambda h: hourly_status_changes(h, buckets))
 
     return _start(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
 
