@@ -40,6 +40,8 @@ def ordered_scan(
     prev_order: str | None = None,
     next_order: str | None = None,
     first_of: Sequence[str] = (),
+    session_gap: int | None = None,
+    session_col: str = "session_no",
     suffix: str = "_filled",
 ) -> DataFrame:
     """Distributed running computations over rows ordered by ``order`` within ``keys``.
@@ -57,6 +59,11 @@ def ordered_scan(
     * ``prev_order`` / ``next_order``: output column names holding the order value
       of the previous / next row of the key (NULL at the ends).
     * ``first_of``:     ``<c>_first`` - the value of ``c`` on the key's first row.
+    * ``session_gap``:  ``session_col`` - 1-based session number within the key,
+      a new session starting where the order value jumps by more than the gap
+      since the previous row.  Computed in this same pass: a bucket's first
+      row starts a session when the gap to the previous bucket's last row
+      exceeds the limit, which the bucket summaries carry.
     """
     keys = list(keys)
     part = keys + [bucket]
@@ -81,6 +88,9 @@ def ordered_scan(
         local_cols[f"{_P}next"] = F.lead(order).over(w)
     for c in first_of:
         local_cols[f"{_P}f_{c}"] = F.first(c).over(whole)
+    if session_gap is not None:
+        gap = F.col(order) - F.lag(order).over(w)
+        local_cols[f"{_P}gs"] = F.when(gap > F.lit(session_gap), F.lit(1)).otherwise(F.lit(0))
     # Bucket totals ride on every row of the bucket so the summary below is a
     # plain aggregation over already co-partitioned rows (no new exchange).
     for c in set(carry) | set(carry_before):
@@ -92,6 +102,11 @@ def ordered_scan(
     local_cols[f"{_P}bmin"] = F.min(order).over(whole)
     local_cols[f"{_P}bmax"] = F.max(order).over(whole)
     local = local.withColumns(local_cols)
+    if session_gap is not None:
+        local = local.withColumns({
+            f"{_P}gsr": F.sum(f"{_P}gs").over(run),
+            f"{_P}gsb": F.sum(f"{_P}gs").over(whole),
+        })
 
     summary_aggs = [F.first(f"{_P}bmin").alias(f"{_P}bmin"), F.first(f"{_P}bmax").alias(f"{_P}bmax")]
     for c in set(carry) | set(carry_before):
@@ -102,6 +117,8 @@ def ordered_scan(
         summary_aggs.append(F.first(f"{_P}bn_{c}").alias(f"{_P}bn_{c}"))
     for c in first_of:
         summary_aggs.append(F.first(f"{_P}f_{c}").alias(f"{_P}bf_{c}"))
+    if session_gap is not None:
+        summary_aggs.append(F.first(f"{_P}gsb").alias(f"{_P}gsb"))
     summary = local.groupBy(*part).agg(*summary_aggs)
 
     ws = Window.partitionBy(*keys).orderBy(bucket)
@@ -120,6 +137,14 @@ def ordered_scan(
         carried[f"{_P}innext"] = F.lead(f"{_P}bmin").over(ws)
     for c in first_of:
         carried[f"{_P}inf_{c}"] = F.first(f"{_P}bf_{c}").over(all_buckets)
+    if session_gap is not None:
+        prev_max = F.lag(f"{_P}bmax").over(ws)
+        summary = summary.withColumn(
+            f"{_P}gfirst", F.when(prev_max.isNull() | (F.col(f"{_P}bmin") - prev_max > F.lit(session_gap)),
+                                  F.lit(1)).otherwise(F.lit(0)))
+        summary = summary.withColumn(f"{_P}gtot", F.col(f"{_P}gfirst") + F.col(f"{_P}gsb"))
+        carried[f"{_P}gfirst"] = F.col(f"{_P}gfirst")
+        carried[f"{_P}gin"] = F.coalesce(F.sum(f"{_P}gtot").over(prev_buckets), F.lit(0))
     summary = summary.withColumns(carried).select(
         *[F.col(c).alias(f"{_P}j_{c}") for c in part], *carried.keys())
 
@@ -144,6 +169,8 @@ def ordered_scan(
         final[next_order] = F.coalesce(F.col(f"{_P}next"), F.col(f"{_P}innext"))
     for c in first_of:
         final[f"{c}_first"] = F.col(f"{_P}inf_{c}")
+    if session_gap is not None:
+        final[session_col] = (F.col(f"{_P}gin") + F.col(f"{_P}gfirst") + F.col(f"{_P}gsr")).cast("long")
     out = out.withColumns(final)
     return out.drop(*[c for c in out.columns if c.startswith(_P)])
 

@@ -249,19 +249,16 @@ def activity_sessions(log: DataFrame, gap_seconds: int = 7200,
                       bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Work sessions per ticket: a gap over ``gap_seconds`` starts a new session.
 
-    All fields count; identical log rows count once.  Session numbers are a
-    bucketed running count of session starts, so a ticket that is active all
-    the time is still split over many tasks.
+    All fields count; identical log rows count once.  Session numbers come
+    from one bucketed ordered scan, so a ticket that is active all the time is
+    still split over many tasks.
     """
     rows = log.dropDuplicates(list(LOG_COLUMNS))
     instants = (rows.withColumn("bucket", F.floor(F.col("restime") / F.lit(bucket_seconds)).cast("long"))
                 .groupBy("objectid", "bucket", "restime").agg(F.count(F.lit(1)).alias("n")))
-    scanned = ordered_scan(instants, ["objectid"], "restime", "bucket", prev_order="prev_restime")
-    starts = scanned.withColumn(
-        "start", F.when(F.col("prev_restime").isNull()
-                        | (F.col("restime") - F.col("prev_restime") > F.lit(gap_seconds)), F.lit(1)))
-    numbered = ordered_scan(starts, ["objectid"], "restime", "bucket", running_count=["start"])
-    sessions = numbered.select("objectid", "restime", F.col("start_count").alias("session"))
+    numbered = ordered_scan(instants, ["objectid"], "restime", "bucket", session_gap=gap_seconds,
+                            session_col="session")
+    sessions = numbered.select("objectid", "restime", "session")
     tagged = rows.join(sessions, ["objectid", "restime"])
     return tagged.groupBy(F.col("objectid").alias("ticket_id"), "session").agg(
         F.timestamp_seconds(F.min("restime")).alias("session_start"),

@@ -159,3 +159,17 @@ def test_group_transitions_match_sql(frame, check):
 
 def test_reopen_rates_match_sql(frame, check):
     check(T.reopen_rates(frame), T.REOPEN_RATES_SQL)
+
+
+def test_session_numbers_do_not_depend_on_buckets(spark):
+    from rowsmith.operators.ordered import ordered_scan
+
+    # times made up for the test: gaps of exactly the limit, over it, and across buckets
+    times = [0, 100, 7301, 7400, 14600, 20000, 27201, 27202, 40000, 40001]
+    rows = [(k, t) for k in (1, 2) for t in times]
+    df = spark.createDataFrame(rows, "k long, t long")
+    expected = [1, 1, 2, 2, 2, 2, 3, 3, 4, 4]
+    for width in (1, 50, 7200, 10 ** 9):
+        b = df.withColumn("b", F.floor(F.col("t") / width))
+        got = ordered_scan(b, ["k"], "t", "b", session_gap=7200).orderBy("k", "t").collect()
+        assert [r.session_no for r in got] == expected * 2, width
