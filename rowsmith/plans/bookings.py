@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 from rowsmith.functions.dates import parse_dates
 from rowsmith.operators.graph import bipartite_components
 from rowsmith.operators.ordered import assign_surrogate_keys
-from rowsmith.session import fresh_run_dir, read_table, workspace
+from rowsmith.session import fresh_run_dir, read_table, target_dir
 from rowsmith.sources.tables import append_conformed, overwrite_partitions, overwrite_table, table_exists
 
 # Rouble exchange rates by exact currency code.
@@ -189,7 +189,7 @@ def mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rejected rows with their reason to a quarantine table; return counts."""
     tagged = reject_reasons(*read_inputs(spark, tables_dir))
-    overwrite_table(tagged.where(F.col("reason") != "ok"), workspace(spark, "bookings", "rejects"),
+    overwrite_table(tagged.where(F.col("reason") != "ok"), target_dir(spark, tables_dir, "bookings", "rejects"),
                     read_back=False)
     return tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 

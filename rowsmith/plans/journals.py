@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators.ordered import fill_down
-from rowsmith.session import read_table, workspace
+from rowsmith.session import read_table, target_dir
 from rowsmith.sources.tables import overwrite_table
 
 SHEET_COLUMNS = ("source_file", "row_index", "subject_code", "subject", "teacher", "student",
@@ -55,7 +55,7 @@ def split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the master table and the detail table ordered by file and row
     (both overwritten); return the detail table."""
     sheet = read_sheet(spark, tables_dir)
-    return split_sheet_rows(sheet, workspace(spark, "journals"))
+    return split_sheet_rows(sheet, target_dir(spark, tables_dir, "journals"))
 
 
 def split_sheet_rows(sheet: DataFrame, target_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from rowsmith.functions.text import (
 from rowsmith.operators.impute import impute_group_mean
 from rowsmith.operators.profile import null_profile
 from rowsmith.operators.sampling import stratified_sample
-from rowsmith.session import read_table, workspace
+from rowsmith.session import read_table, target_dir
 from rowsmith.sources.tables import overwrite_table
 
 RAW_COLUMNS = ("children", "days_employed", "dob_years", "education", "family_status", "gender",
@@ -118,8 +118,8 @@ def sample_by_income_type(raw: DataFrame, fraction: float = 0.01, seed: int = 7)
 def clean_applications_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cleaned table (overwrite) and its null profile; return the table."""
     clean = clean_applications(read_applications(spark, tables_dir))
-    table = overwrite_table(clean, workspace(spark, "loans", "applications_clean"))
-    overwrite_table(null_profile(table), workspace(spark, "loans", "applications_null_profile"),
+    table = overwrite_table(clean, target_dir(spark, tables_dir, "loans", "applications_clean"))
+    overwrite_table(null_profile(table), target_dir(spark, tables_dir, "loans", "applications_null_profile"),
                     read_back=False)
     return table
 
@@ -136,7 +136,7 @@ def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write raw rows with a not_a_number value to a quarantine table; return counts."""
     reasons = numeric_text_reasons(read_applications(spark, tables_dir))
     bad = reasons.where(F.col("reason") == "not_a_number").select(*RAW_COLUMNS, "col_name", "reason")
-    overwrite_table(bad, workspace(spark, "loans", "applications_quarantine"), read_back=False)
+    overwrite_table(bad, target_dir(spark, tables_dir, "loans", "applications_quarantine"), read_back=False)
     return quarantine_counts(reasons)
 
 

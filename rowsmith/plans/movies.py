@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.bands import Band, assign_bands
-from rowsmith.session import read_table, workspace
+from rowsmith.session import read_table, target_dir
 from rowsmith.sources.tables import create_table_like, overwrite_table, scan_table, write_routed
 
 CATALOG_COLUMNS = ("movie_id", "movies_type", "director", "year_of_issue", "length_in_minutes", "rate")
@@ -93,7 +93,7 @@ def rating_gate(catalog: DataFrame) -> DataFrame:
 
 def route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = label_movies(read_movies(spark, tables_dir))
-    target = workspace(spark, "movies")
+    target = target_dir(spark, tables_dir, "movies")
     route(labelled, target)
     return spark.read.parquet(target + "/catalog")
 

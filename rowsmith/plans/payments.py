@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 from rowsmith.operators.ordered import running_totals
-from rowsmith.session import read_table, workspace
+from rowsmith.session import read_table, target_dir
 from rowsmith.sources.tables import overwrite_table, recreate_and_load
 
 COLUMNS = ("loan_id", "payment_no", "month", "payment", "principal", "interest", "balance")
@@ -103,7 +103,7 @@ def schedule_check_summary(reasons: DataFrame, gapped: DataFrame) -> DataFrame:
 def cumulative_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop and recreate the target with declared types, load, return it."""
     rows = cumulative_payments(read_schedules(spark, tables_dir))
-    return recreate_and_load(rows, workspace(spark, "payments", "cumulative_payments"), CUMULATIVE_SCHEMA)
+    return recreate_and_load(rows, target_dir(spark, tables_dir, "payments", "cumulative_payments"), CUMULATIVE_SCHEMA)
 
 
 def keep_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     schedules = read_schedules(spark, tables_dir)
     reasons = schedule_reasons(schedules)
     overwrite_table(reasons.where(F.col("reason") != "ok"),
-                    workspace(spark, "payments", "schedule_quarantine"), read_back=False)
+                    target_dir(spark, tables_dir, "payments", "schedule_quarantine"), read_back=False)
     return schedule_check_summary(reasons, gapped_loans(schedules))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.bands import Band, assign_bands
-from rowsmith.session import read_table, workspace
+from rowsmith.session import read_table, target_dir
 from rowsmith.sources.tables import overwrite_table
 
 SHEET_COLUMNS = ("player_id", "name", "age", "nationality", "club", "position", "overall", "value",
@@ -57,7 +57,7 @@ def club_player_counts(clean: DataFrame) -> DataFrame:
 def age_band_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cleaned rows (not the raw sheet) and return the band counts."""
     clean = overwrite_table(clean_players(read_players(spark, tables_dir)),
-                            workspace(spark, "players", "players_clean"))
+                            target_dir(spark, tables_dir, "players", "players_clean"))
     return age_band_report(clean)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators.graph import bipartite_components
-from rowsmith.session import read_table, workspace
+from rowsmith.session import read_table, target_dir
 from rowsmith.sources.tables import overwrite_table
 
 COLUMNS = ("employee_id", "name", "city_code", "home_city", "job_code", "job")
@@ -70,10 +70,10 @@ def normalize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns it needs from the extract.
     """
     staff = read_staff(spark, tables_dir)
-    overwrite_table(jobs(staff), workspace(spark, "staff", "jobs"), read_back=False)
-    overwrite_table(employee_job_links(staff), workspace(spark, "staff", "employee_jobs"),
+    overwrite_table(jobs(staff), target_dir(spark, tables_dir, "staff", "jobs"), read_back=False)
+    overwrite_table(employee_job_links(staff), target_dir(spark, tables_dir, "staff", "employee_jobs"),
                     read_back=False)
-    return overwrite_table(employees(staff), workspace(spark, "staff", "employees"))
+    return overwrite_table(employees(staff), target_dir(spark, tables_dir, "staff", "employees"))
 
 
 def job_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:

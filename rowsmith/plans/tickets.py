@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.changelog import field_matches, pivot_change_log
 from rowsmith.operators.ordered import ordered_scan
-from rowsmith.session import read_table, workspace
+from rowsmith.session import read_table, target_dir
 from rowsmith.sources.tables import bounded, overwrite_table
 
 STATUS_FIELD = "status"
@@ -365,19 +365,20 @@ def log_with_month(log: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Jobs over a folder of input tables; targets go under the session workspace.
+# Jobs over a folder of input tables; targets go under the session workspace,
+# in a space of their own per input folder.
 # ---------------------------------------------------------------------------
 
 def status_timeline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the timeline table (replacing it) and return it read back."""
-    target = workspace(spark, "tickets", "status_timeline")
+    target = target_dir(spark, tables_dir, "tickets", "status_timeline")
     return overwrite_table(status_timeline(read_log(spark, tables_dir)), target)
 
 
 def time_in_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main report: hours per ticket and status, written ordered."""
     report = time_in_status(timeline_frame(read_log(spark, tables_dir)))
-    target = workspace(spark, "tickets", "time_in_status")
+    target = target_dir(spark, tables_dir, "tickets", "time_in_status")
     return overwrite_table(report, target).orderBy(
         F.col("ticket_id").asc(), F.col("status").asc_nulls_first())
 
@@ -444,10 +445,10 @@ def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = quarantine_log(read_log(spark, tables_dir)).persist()
     try:
         overwrite_table(tagged.where(F.col("reason") == "ok").select(*LOG_COLUMNS),
-                        workspace(spark, "tickets", "clean_log"), read_back=False)
+                        target_dir(spark, tables_dir, "tickets", "clean_log"), read_back=False)
         overwrite_table(tagged.where(F.col("reason") != "ok"),
-                        workspace(spark, "tickets", "log_quarantine"), read_back=False)
-        return overwrite_table(quarantine_summary(tagged), workspace(spark, "tickets", "log_quarantine_summary"))
+                        target_dir(spark, tables_dir, "tickets", "log_quarantine"), read_back=False)
+        return overwrite_table(quarantine_summary(tagged), target_dir(spark, tables_dir, "tickets", "log_quarantine_summary"))
     finally:
         tagged.unpersist()
 
@@ -457,7 +458,7 @@ def partitioned_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     are replaced, so rerunning with the same log leaves the table unchanged."""
     from rowsmith.sources.tables import overwrite_partitions
 
-    target = workspace(spark, "tickets", "log_by_month")
+    target = target_dir(spark, tables_dir, "tickets", "log_by_month")
     overwrite_partitions(log_with_month(read_log(spark, tables_dir)), target, ["month"])
     return spark.read.parquet(target).select(*LOG_COLUMNS, "month")
 

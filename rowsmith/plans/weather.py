@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.numbers import classify_threshold, kelvin_to_celsius
 from rowsmith.functions.text import format_message
 from rowsmith.functions.payloads import is_json_object, number_at, parse_payload
-from rowsmith.session import read_table, workspace
+from rowsmith.session import read_table, target_dir
 from rowsmith.sources.tables import overwrite_table
 
 # Provider -> (JSON path of the temperature, unit).
@@ -161,7 +161,7 @@ def late_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rejected deliveries with their reason; return counts per provider and reason."""
     tagged = payload_reasons(read_payloads(spark, tables_dir))
-    overwrite_table(tagged.where(F.col("reason") != "ok"), workspace(spark, "weather", "payload_quarantine"),
+    overwrite_table(tagged.where(F.col("reason") != "ok"), target_dir(spark, tables_dir, "weather", "payload_quarantine"),
                     read_back=False)
     return tagged.groupBy("provider", "reason").agg(F.count(F.lit(1)).alias("deliveries"))
 

@@ -49,6 +49,23 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([_strip(base), "rowsmith", *parts])
 
 
+def source_tag(tables_dir: str) -> str:
+    """Short, stable name for a folder of input tables (its last part and a digest)."""
+    import hashlib
+
+    name = _strip(tables_dir).rsplit("/", 1)[-1] or "tables"
+    return f"{name}-{hashlib.sha1(_strip(tables_dir).encode()).hexdigest()[:8]}"
+
+
+def target_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Where a job writes the tables it derives from ``tables_dir``.
+
+    Each input folder gets its own space, so rerunning a job on the same
+    input replaces its previous output while runs on other inputs stay apart.
+    """
+    return workspace(spark, source_tag(tables_dir), *parts)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
