@@ -51,6 +51,19 @@ def block_stats(detail: DataFrame) -> DataFrame:
                 F.avg(lead_digit).alias("mean_grade")))
 
 
+def student_attendance(detail: DataFrame) -> DataFrame:
+    """Per journal file and student: lessons in any subject block, absences
+    ('н') and the share of lessons missed."""
+    rows = detail.where(F.col("student").isNotNull() & F.col("subject_code").isNotNull())
+    per = rows.groupBy("source_file", "student").agg(
+        F.count(F.lit(1)).alias("lessons"), F.count_if(F.col("grade") == F.lit(ABSENT_MARK)).alias("absences"))
+    return per.withColumn("absence_rate", F.col("absences") / F.col("lessons"))
+
+
+def attendance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return student_attendance(filled_detail(read_sheet(spark, tables_dir)))
+
+
 def split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the master table and the detail table ordered by file and row
     (both overwritten); return the detail table."""
@@ -95,3 +108,10 @@ SELECT source_file, subject_code, count(*) AS lessons, count(DISTINCT student) A
 FROM ({FILLED_DETAIL_SQL}) WHERE subject_code IS NOT NULL
 GROUP BY source_file, subject_code
 """
+
+STUDENT_ATTENDANCE_SQL = f"""
+SELECT source_file, student, count(*) AS lessons, count(*) FILTER (WHERE grade = 'н') AS absences,
+       count(*) FILTER (WHERE grade = 'н') / count(*) AS absence_rate
+FROM ({FILLED_DETAIL_SQL}) WHERE student IS NOT NULL AND subject_code IS NOT NULL
+GROUP BY source_file, student
+"""

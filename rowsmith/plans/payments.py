@@ -71,6 +71,17 @@ def loan_totals(schedules: DataFrame) -> DataFrame:
         last.getField("balance").alias("last_balance"))
 
 
+def yearly_interest_share(schedules: DataFrame) -> DataFrame:
+    """Per loan and calendar year: interest and principal paid (non-NULL
+    amounts, double precision) and the interest share of the two."""
+    rows = distinct_rows(schedules)
+    i, p = F.col("interest").cast("double"), F.col("principal").cast("double")
+    per = rows.groupBy("loan_id", F.year("month").alias("year")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum(i).alias("interest_paid"), F.sum(p).alias("principal_paid"))
+    total = F.coalesce(F.col("interest_paid"), F.lit(0.0)) + F.coalesce(F.col("principal_paid"), F.lit(0.0))
+    return per.withColumn("interest_share", F.when(total != 0, F.coalesce(F.col("interest_paid"), F.lit(0.0)) / total))
+
+
 def schedule_reasons(schedules: DataFrame) -> DataFrame:
     """Each distinct row with its reason: null_amounts, split_mismatch or ok."""
     rows = distinct_rows(schedules)
@@ -118,6 +129,10 @@ def totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loan_totals(read_schedules(spark, tables_dir))
 
 
+def yearly_interest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return yearly_interest_share(read_schedules(spark, tables_dir))
+
+
 def checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write failing rows with their reason to a quarantine table; return the summary."""
     schedules = read_schedules(spark, tables_dir)
@@ -174,3 +189,13 @@ SELECT reason, count(*) AS rows, count(DISTINCT loan_id) AS loans FROM r GROUP B
 UNION ALL
 SELECT 'gapped_loan', 0, count(*) FROM g
 """
+
+YEARLY_INTEREST_SHARE_SQL = """
+SELECT loan_id, year(month) AS year, count(*) AS payments,
+       sum(CAST(interest AS DOUBLE)) AS interest_paid, sum(CAST(principal AS DOUBLE)) AS principal_paid,
+       CASE WHEN coalesce(sum(CAST(interest AS DOUBLE)), 0) + coalesce(sum(CAST(principal AS DOUBLE)), 0) <> 0
+            THEN coalesce(sum(CAST(interest AS DOUBLE)), 0)
+                 / (coalesce(sum(CAST(interest AS DOUBLE)), 0) + coalesce(sum(CAST(principal AS DOUBLE)), 0))
+       END AS interest_share
+FROM (SELECT DISTINCT * FROM payment_schedules) GROUP BY ALL
+"""

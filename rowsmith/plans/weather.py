@@ -94,6 +94,16 @@ def provider_disagreement(payloads: DataFrame) -> DataFrame:
         "city", "observed_at", "aurora_c", "borealis_c", diff.cast("double").alias("diff_c"))
 
 
+def provider_coverage(payloads: DataFrame) -> DataFrame:
+    """Per city and UTC month: report hours covered by both providers, by
+    aurora only and by borealis only (hours without any reading are absent)."""
+    r = provider_report(payloads)
+    a, b = F.col("a").isNotNull(), F.col("b").isNotNull()
+    return r.groupBy("city", F.trunc(F.to_date("observed_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"), F.count_if(a & b).alias("both"),
+        F.count_if(a & ~b).alias("aurora_only"), F.count_if(~a & b).alias("borealis_only"))
+
+
 def warm_cold_daily(payloads: DataFrame) -> DataFrame:
     readings = dedupe_deliveries(payloads)
     labelled = with_celsius(readings).withColumn(
@@ -166,6 +176,10 @@ def quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged.groupBy("provider", "reason").agg(F.count(F.lit(1)).alias("deliveries"))
 
 
+def coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return provider_coverage(read_payloads(spark, tables_dir))
+
+
 def quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_city_quantiles(read_payloads(spark, tables_dir))
 
@@ -238,3 +252,11 @@ SELECT provider,
   count(*) AS deliveries
 FROM ({CELSIUS_SQL}) GROUP BY ALL
 """
+
+PROVIDER_COVERAGE_SQL = f"""
+SELECT city, CAST(date_trunc('month', observed_at) AS DATE) AS month, count(*) AS hours,
+       count(*) FILTER (WHERE aurora_c IS NOT NULL AND borealis_c IS NOT NULL) AS both,
+       count(*) FILTER (WHERE aurora_c IS NOT NULL AND borealis_c IS NULL) AS aurora_only,
+       count(*) FILTER (WHERE aurora_c IS NULL AND borealis_c IS NOT NULL) AS borealis_only
+FROM ({REPORT_SQL}) GROUP BY ALL
+"""

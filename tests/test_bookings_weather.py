@@ -154,3 +154,7 @@ def test_city_quantiles_within_rank_bounds(payloads):
             hi = sum(x <= got for x in xs)
             target = p * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_provider_coverage_matches_sql(payloads, check):
+    check(W.provider_coverage(payloads), W.PROVIDER_COVERAGE_SQL)

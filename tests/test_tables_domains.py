@@ -124,3 +124,11 @@ def test_articles_can_be_stamped(spark, sf_dir, scratch_dir):
     out = A.seed_and_append(spark, A.read_feed(spark, sf_dir), os.path.join(scratch_dir, "stamped"),
                             stamp_at=at, stamp=True)
     assert {r.dt for r in out.select("dt").distinct().collect()} == {at}
+
+
+def test_yearly_interest_share_matches_sql(spark, sf_dir, check):
+    check(PAY.yearly_interest_share(PAY.read_schedules(spark, sf_dir)), PAY.YEARLY_INTEREST_SHARE_SQL)
+
+
+def test_student_attendance_matches_sql(spark, sf_dir, check):
+    check(J.student_attendance(J.filled_detail(J.read_sheet(spark, sf_dir))), J.STUDENT_ATTENDANCE_SQL)
