@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.bands import Band, assign_bands
 from rowsmith.session import read_table, target_dir
-from rowsmith.sources.tables import create_table_like, overwrite_table, scan_table, write_routed
+from rowsmith.sources.tables import create_table_like, overwrite_table, write_routed
 
 CATALOG_COLUMNS = ("movie_id", "movies_type", "director", "year_of_issue", "length_in_minutes", "rate")
 
@@ -65,23 +65,31 @@ def band_counts(labelled: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("movies"))
 
 
+def band_rows(labelled: DataFrame) -> DataFrame:
+    """One row per film and scheme with a band, catalog columns kept."""
+    pairs = F.array(*[F.struct(F.lit(s).alias("scheme"), F.col(c).alias("band")) for s, c in SCHEMES])
+    return labelled.select(*CATALOG_COLUMNS, F.inline(pairs)).where(F.col("band").isNotNull())
+
+
 def route(labelled: DataFrame, target_dir: str) -> None:
-    """Write the catalog, then one store per scheme partitioned by band.
+    """Write the catalog, then the band stores.
 
-    Stores are created with the catalog's schema first, and keep catalog ids.
+    The stores are created with the catalog's schema first and then written
+    in one pass, partitioned by scheme and band (``bands/scheme=year/
+    band=1990_2000``...), keeping catalog ids; films without a band in a
+    scheme go to no store of that scheme.
     """
     spark = labelled.sparkSession
     overwrite_table(labelled, target_dir + "/catalog", read_back=False)
-    catalog_schema = labelled.select(*CATALOG_COLUMNS).schema
-    for scheme, col in SCHEMES:
-        store = f"{target_dir}/{scheme}_bands"
-        create_table_like(spark, catalog_schema, store)
-        write_routed(labelled.select(*CATALOG_COLUMNS, F.col(col).alias("band")), store, "band")
+    create_table_like(spark, labelled.select(*CATALOG_COLUMNS).schema, target_dir + "/bands")
+    write_routed(band_rows(labelled), target_dir + "/bands", "band", within=["scheme"])
 
 
 def movies_in_band(spark: SparkSession, target_dir: str, scheme: str, band: str) -> DataFrame:
     """Films of one band, reading only that band's partition folder."""
-    return scan_table(spark, f"{target_dir}/{scheme}_bands", "band", band).select(*CATALOG_COLUMNS)
+    stores = spark.read.parquet(target_dir + "/bands")
+    return stores.where((F.col("scheme") == F.lit(scheme)) & (F.col("band") == F.lit(band))).select(
+        *CATALOG_COLUMNS)
 
 
 def rating_gate(catalog: DataFrame) -> DataFrame:

@@ -96,11 +96,13 @@ def create_table_like(spark: SparkSession, source_schema: StructType, path: str)
         spark.createDataFrame([], source_schema).write.mode("overwrite").parquet(path)
 
 
-def write_routed(df: DataFrame, path: str, band_col: str, keep_unrouted: bool = False) -> None:
-    """Write each row to the folder of its band; rows without a band go
-    nowhere unless ``keep_unrouted`` is set."""
+def write_routed(df: DataFrame, path: str, band_col: str, keep_unrouted: bool = False,
+                 within: Sequence[str] = ()) -> None:
+    """Write each row to the folder of its band (under the ``within`` folders,
+    e.g. one per routing scheme); rows without a band go nowhere unless
+    ``keep_unrouted`` is set."""
     rows = df if keep_unrouted else df.where(F.col(band_col).isNotNull())
-    rows.write.mode("overwrite").partitionBy(band_col).parquet(path)
+    rows.write.mode("overwrite").partitionBy(*within, band_col).parquet(path)
 
 
 def scan_table(spark: SparkSession, path: str, band_col: str | None = None,

@@ -186,10 +186,7 @@ def _movie_schema():
 
 def band_rows(catalog: DataFrame) -> DataFrame:
     """One row per film and scheme with a band (catalog columns kept)."""
-    labelled = M.label_movies(catalog)
-    pairs = F.array(*[F.struct(F.lit(s).alias("scheme"), F.col(c).alias("band")) for s, c in M.SCHEMES])
-    return (labelled.select(*M.CATALOG_COLUMNS, F.inline(pairs))
-            .where(F.col("band").isNotNull()))
+    return M.band_rows(M.label_movies(catalog))
 
 
 def route_new_movies_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,

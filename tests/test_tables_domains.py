@@ -89,8 +89,9 @@ def test_movies(spark, sf_dir, check, scratch_dir):
     assert "PartitionFilters" in plan and "1990_2000" in plan
     # bands plus unrouted rows equal the catalog, for every scheme
     n = catalog.count()
+    stores = spark.read.parquet(os.path.join(scratch_dir, "bands"))
     for scheme, _ in M.SCHEMES:
-        stored = spark.read.parquet(os.path.join(scratch_dir, f"{scheme}_bands")).count()
+        stored = stores.where(F.col("scheme") == scheme).count()
         unrouted = labelled.where(F.col("rating_band").isNull()).count() if scheme == "rating" else 0
         assert stored + unrouted == n
 
