@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from rowsmith.plans import loans as L
 from rowsmith.plans import tickets as T
-from rowsmith.session import read_table
 
 SEED = 17
 

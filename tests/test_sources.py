@@ -9,7 +9,6 @@ import zipfile
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from rowsmith.plans import bookings as B
 from rowsmith.sources import csv as C
