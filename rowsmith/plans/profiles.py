@@ -14,6 +14,26 @@ RAW_TABLES = ("ticket_log", "loan_applications", "players", "subject_sheet", "st
               "weather_payloads")
 
 
+# Columns of the raw input tables, in stored order.
+RAW_TABLE_COLUMNS = {
+    "ticket_log": ["objectid", "restime", "fieldname", "fieldvalue"],
+    "loan_applications": ["children", "days_employed", "dob_years", "education", "family_status", "gender",
+                          "income_type", "debt", "total_income", "purpose"],
+    "players": ["player_id", "name", "age", "nationality", "club", "position", "overall", "value", "joined",
+                "contract_valid_until"],
+    "subject_sheet": ["source_file", "row_index", "subject_code", "subject", "teacher", "student",
+                      "lesson_date", "grade"],
+    "staff_jobs": ["employee_id", "name", "city_code", "home_city", "job_code", "job"],
+    "payment_schedules": ["loan_id", "payment_no", "month", "payment", "principal", "interest", "balance"],
+    "movies": ["movie_id", "movies_type", "director", "year_of_issue", "length_in_minutes", "rate"],
+    "article_feed": ["id", "category_id", "rate", "title", "author"],
+    "bookings": ["client_id", "booking_date", "room_type", "hotel_id", "booking_cost", "currency"],
+    "guests": ["client_id", "age", "name", "type"],
+    "hotels": ["hotel_id", "name", "address"],
+    "weather_payloads": ["reading_id", "provider", "city", "observed_at", "received_at", "payload"],
+}
+
+
 def null_profile_all(spark: SparkSession, tables_dir: str, tables=RAW_TABLES) -> DataFrame:
     """Rows (table_name, col_name, null_count, rows) over all columns of all tables."""
     parts = [table_null_profile(read_table(spark, tables_dir, t), t) for t in tables]
@@ -28,3 +48,6 @@ def null_profile_all_sql(tables_and_columns: dict[str, list[str]]) -> str:
             parts.append(f"SELECT '{t}' AS table_name, '{c}' AS col_name, "
                          f"count(*) - count(\"{c}\") AS null_count, count(*) AS rows FROM {t}")
     return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_ALL_SQL = null_profile_all_sql(RAW_TABLE_COLUMNS)

@@ -214,3 +214,28 @@ def booking_mart_stream(spark: SparkSession, landing: str, guests: DataFrame, ho
         B.load_batch(spark, B.mart_rows(df, guests, hotels, rates), target, f"{batch_id:012d}")
 
     return _start(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
+
+
+# Expected final tables as DuckDB SQL over the whole input ---------------
+
+HOURLY_STATUS_CHANGES_SQL = """
+SELECT to_timestamp(floor(restime / 3600) * 3600) AS hour_start, fieldvalue AS status,
+       count(*) AS changes, count(DISTINCT objectid) AS tickets
+FROM (SELECT DISTINCT * FROM ticket_log WHERE lower(fieldname) = 'status' AND fieldvalue IS NOT NULL)
+GROUP BY ALL
+"""
+
+DAILY_CITY_TEMPERATURES_SQL = f"""
+WITH d AS ({W.DEDUPE_SQL}),
+r AS ({W.CELSIUS_SQL.replace('FROM weather_payloads', 'FROM d')})
+SELECT city, CAST(observed_at AS DATE) AS day, count(*) AS readings, CAST(min(c) AS DOUBLE) AS min_c,
+       CAST(max(c) AS DOUBLE) AS max_c, avg(CAST(c AS DOUBLE)) AS mean_c
+FROM r WHERE c IS NOT NULL GROUP BY ALL
+"""
+
+MOVIE_BAND_ROWS_SQL = f"""
+WITH l AS ({M.LABELLED_MOVIES_SQL})
+SELECT movie_id, 'year' AS scheme, year_band AS band FROM l
+UNION ALL SELECT movie_id, 'length', length_band FROM l
+UNION ALL SELECT movie_id, 'rating', rating_band FROM l WHERE rating_band IS NOT NULL
+"""

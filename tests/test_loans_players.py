@@ -100,3 +100,8 @@ def test_null_profile_all_matches_sql(spark, sf_dir, check):
 
 def test_debt_rate_by_income_band_matches_sql(raw, check):
     check(L.debt_rate_by_income_band(L.clean_applications(raw)), L.DEBT_RATE_BY_INCOME_BAND_SQL)
+
+
+def test_null_profile_all_columns_are_the_stored_ones(sf_dir):
+    for t, cols in profiles.RAW_TABLE_COLUMNS.items():
+        assert pq.read_schema(f"{sf_dir}/{t}.parquet").names == cols

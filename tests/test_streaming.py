@@ -128,3 +128,13 @@ def test_booking_mart_stream(spark, small_dir, scratch_dir):
     got = spark.read.parquet(target)
     assert got.select("id").distinct().count() == got.count()
     same(got.select(*B.MART_COLUMNS[1:]), B.mart_rows(bookings, guests, hotels, B.rates_table(spark)))
+
+
+def test_stream_results_match_sql_over_the_whole_input(spark, sf_dir, check):
+    log = read_table(spark, sf_dir, "ticket_log")
+    check(S.hourly_status_changes(log).select("hour_start", "status", "changes", "tickets"),
+          S.HOURLY_STATUS_CHANGES_SQL)
+    payloads = W.read_payloads(spark, sf_dir)
+    check(S.daily_city_temperatures(payloads).select("city", "day", "readings", "min_c", "max_c", "mean_c"),
+          S.DAILY_CITY_TEMPERATURES_SQL)
+    check(S.band_rows(M.read_movies(spark, sf_dir)).select("movie_id", "scheme", "band"), S.MOVIE_BAND_ROWS_SQL)
