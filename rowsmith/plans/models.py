@@ -35,6 +35,15 @@ def category(c) -> F.Column:
     return F.when(col.isNull(), "(null)").when(col == "", "(empty)").otherwise(col)
 
 
+def fit_cached(pipeline: Pipeline, training: DataFrame) -> PipelineModel:
+    """Fit with the training rows cached for the iterations, then release them."""
+    training = training.persist()
+    try:
+        return pipeline.fit(training)
+    finally:
+        training.unpersist()
+
+
 def _categorical_stages(cols):
     stages, outs = [], []
     for c in cols:
@@ -81,7 +90,7 @@ def income_pipeline() -> Pipeline:
 def fit_income_model(clean: DataFrame) -> PipelineModel:
     known = income_features(clean).where(F.col("TOTAL_INCOME") > 0).withColumn(
         "log_income", F.log(F.col("TOTAL_INCOME").cast("double")))
-    return income_pipeline().fit(known)
+    return fit_cached(income_pipeline(), known)
 
 
 def impute_income_with_model(clean: DataFrame, model: PipelineModel | None = None) -> DataFrame:
@@ -130,7 +139,7 @@ def fit_purpose_model(clean: DataFrame) -> tuple[PipelineModel, list[str]]:
     """The fitted text model and its category labels (index order)."""
     labelled = _purpose_text(clean.where(F.col("PURPOSE_CATEGORY").isNotNull()))
     indexer = StringIndexer(inputCol="PURPOSE_CATEGORY", outputCol="label").fit(labelled)
-    return purpose_pipeline().fit(indexer.transform(labelled)), list(indexer.labels)
+    return fit_cached(purpose_pipeline(), indexer.transform(labelled)), list(indexer.labels)
 
 
 def label_purposes_with_model(clean: DataFrame, fitted=None) -> DataFrame:
@@ -205,7 +214,7 @@ def resolution_pipeline() -> Pipeline:
 def fit_resolution_model(features: DataFrame) -> PipelineModel:
     known = features.where(F.col("resolved_hours").isNotNull()).withColumn(
         "log_hours", F.log1p(F.col("resolved_hours")))
-    return resolution_pipeline().fit(known)
+    return fit_cached(resolution_pipeline(), known)
 
 
 def predict_resolution(features: DataFrame, model: PipelineModel | None = None) -> DataFrame:
@@ -229,15 +238,12 @@ def resolution_holdout_errors(features: DataFrame, fraction: float = 0.2) -> dic
 # Jobs ---------------------------------------------------------------------
 
 def income_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = L.clean_applications(L.read_applications(spark, tables_dir)).persist()
-    return impute_income_with_model(clean)
+    return impute_income_with_model(L.clean_applications(L.read_applications(spark, tables_dir)))
 
 
 def purpose_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = L.clean_applications(L.read_applications(spark, tables_dir)).persist()
-    return label_purposes_with_model(clean)
+    return label_purposes_with_model(L.clean_applications(L.read_applications(spark, tables_dir)))
 
 
 def resolution_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    features = ticket_first_day_features(T.read_log(spark, tables_dir)).persist()
-    return predict_resolution(features)
+    return predict_resolution(ticket_first_day_features(T.read_log(spark, tables_dir)))
