@@ -47,6 +47,9 @@ def bipartite_components(edges: DataFrame, left: str, right: str, nodes: DataFra
         labels = updated.select(left, "label")
         if changed == 0:
             break
+    labels = cut_lineage(labels)
+    if previous is not None:
+        previous.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         left, F.col("label").alias("component"), "component_size")
