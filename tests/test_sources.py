@@ -25,7 +25,7 @@ def test_csv_round_trip_keeps_text(spark, scratch_dir):
     df = spark.createDataFrame(rows * 2, "c1 string, c2 string, c3 string, c4 string")
     path = os.path.join(scratch_dir, "csv")
     C.write_csv(df, path, files=3)
-    back = C.read_csv_strings(spark, path, columns=["c1", "c2", "c3", "c4"])
+    back = C.read_csv_strings(spark, path, columns=["c1", "c2", "c3", "c4"], multi_line=True)
     assert back.columns == ["c1", "c2", "c3", "c4"]
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows * 2, key=str)
 
