@@ -253,17 +253,21 @@ def activity_sessions(log: DataFrame, gap_seconds: int = 7200,
     from one bucketed ordered scan, so a ticket that is active all the time is
     still split over many tasks.
     """
-    rows = log.dropDuplicates(list(LOG_COLUMNS))
-    instants = (rows.withColumn("bucket", F.floor(F.col("restime") / F.lit(bucket_seconds)).cast("long"))
-                .groupBy("objectid", "bucket", "restime").agg(F.count(F.lit(1)).alias("n")))
+    # Exact de-duplication needs the full rows once; after it, each
+    # (ticket, instant, field) keeps only its count of distinct rows, so the
+    # session join and the final aggregate move a compact table.
+    per_field = (log.dropDuplicates(list(LOG_COLUMNS))
+                 .groupBy("objectid", "restime", "fieldname").agg(F.count(F.lit(1)).alias("n")))
+    instants = (per_field.groupBy("objectid", "restime").agg(F.count(F.lit(1)).alias("fields_at"))
+                .withColumn("bucket", F.floor(F.col("restime") / F.lit(bucket_seconds)).cast("long")))
     numbered = ordered_scan(instants, ["objectid"], "restime", "bucket", session_gap=gap_seconds,
                             session_col="session")
     sessions = numbered.select("objectid", "restime", "session")
-    tagged = rows.join(sessions, ["objectid", "restime"])
+    tagged = per_field.join(sessions, ["objectid", "restime"])
     return tagged.groupBy(F.col("objectid").alias("ticket_id"), "session").agg(
         F.timestamp_seconds(F.min("restime")).alias("session_start"),
         F.timestamp_seconds(F.max("restime")).alias("session_end"),
-        F.count(F.lit(1)).alias("changes"),
+        F.sum("n").cast("long").alias("changes"),
         F.countDistinct("fieldname").alias("fields")).drop("session")
 
 
