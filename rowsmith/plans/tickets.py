@@ -332,23 +332,27 @@ def quarantine_log(log: DataFrame) -> DataFrame:
     distinct = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     lname = F.lower("fieldname")
     tracked_any_case = lname.isin([f.lower() for f in TRACKED_FIELDS])
-    # Value range per (ticket, instant, field): aggregated map-side and joined
-    # back, so a very busy instant is never gathered into one task.
-    ranges = (distinct.where(tracked_any_case)
-              .groupBy(F.col("objectid").alias("r_id"), F.col("restime").alias("r_time"), lname.alias("r_name"))
+    # Only tracked rows with a value reach the conflict check.  Their value
+    # range per (ticket, instant, field) is aggregated map-side and joined
+    # back, so a very busy instant is never gathered into one task; the
+    # other rows (long comments among them) skip that join entirely.
+    checked = distinct.where(tracked_any_case & F.col("fieldvalue").isNotNull())
+    ranges = (checked.groupBy(F.col("objectid").alias("r_id"), F.col("restime").alias("r_time"),
+                              lname.alias("r_name"))
               .agg(F.min("fieldvalue").alias("lo"), F.max("fieldvalue").alias("hi")))
-    distinct = distinct.join(ranges, (F.col("objectid") == F.col("r_id")) & (F.col("restime") == F.col("r_time"))
-                             & (lname == F.col("r_name")), "left")
-    conflict = F.col("lo") != F.col("hi")
-    reason = (F.when(F.col("fieldvalue").isNull(), "null_value")
-              .when(~tracked_any_case, "untracked")
-              .when(~F.col("fieldname").isin(list(TRACKED_FIELDS)), "field_spelling")
-              .when(F.coalesce(conflict, F.lit(False)), "conflict")
-              .otherwise("ok"))
-    first = distinct.select(*LOG_COLUMNS, reason.alias("reason"), F.lit(1).cast("long").alias("copies"))
-    repeats = distinct.where(F.col("copies") > 1).select(
+    checked = checked.join(ranges, (F.col("objectid") == F.col("r_id")) & (F.col("restime") == F.col("r_time"))
+                           & (lname == F.col("r_name")), "left")
+    checked_reason = (F.when(~F.col("fieldname").isin(list(TRACKED_FIELDS)), "field_spelling")
+                      .when(F.col("lo") != F.col("hi"), "conflict")
+                      .otherwise("ok"))
+    others = distinct.where(~(tracked_any_case & F.col("fieldvalue").isNotNull()))
+    other_reason = F.when(F.col("fieldvalue").isNull(), "null_value").otherwise("untracked")
+    first = (checked.select(*LOG_COLUMNS, checked_reason.alias("reason"), "copies")
+             .unionByName(others.select(*LOG_COLUMNS, other_reason.alias("reason"), "copies")))
+    firsts = first.select(*LOG_COLUMNS, "reason", F.lit(1).cast("long").alias("copies"))
+    repeats = first.where(F.col("copies") > 1).select(
         *LOG_COLUMNS, F.lit("duplicate").alias("reason"), (F.col("copies") - 1).alias("copies"))
-    return first.unionByName(repeats)
+    return firsts.unionByName(repeats)
 
 
 def quarantine_summary(tagged: DataFrame) -> DataFrame:
