@@ -44,6 +44,13 @@ def read_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "loan_applications").select(*RAW_COLUMNS)
 
 
+def read_applications_csv(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+    """The extract as delivered: a header CSV file or folder, every column text."""
+    from rowsmith.sources.csv import read_csv_strings
+
+    return read_csv_strings(spark, path, columns=RAW_COLUMNS, sep=sep, encoding=encoding)
+
+
 def uppercase_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.upper() for c in df.columns])
 

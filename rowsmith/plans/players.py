@@ -33,6 +33,13 @@ def read_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "players").select(*SHEET_COLUMNS)
 
 
+def read_players_csv(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+    """The player sheet as delivered: a header CSV, every column text."""
+    from rowsmith.sources.csv import read_csv_strings
+
+    return read_csv_strings(spark, path, columns=SHEET_COLUMNS, sep=sep, encoding=encoding)
+
+
 def age_as_int(c="age"):
     t = F.trim(F.col(c))
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))

@@ -105,3 +105,18 @@ def test_debt_rate_by_income_band_matches_sql(raw, check):
 def test_null_profile_all_columns_are_the_stored_ones(sf_dir):
     for t, cols in profiles.RAW_TABLE_COLUMNS.items():
         assert pq.read_schema(f"{sf_dir}/{t}.parquet").names == cols
+
+
+def test_cleaning_from_csv_extracts_equals_cleaning_tables(spark, raw, players_raw, scratch_dir):
+    import os
+
+    from rowsmith.sources.csv import write_csv
+
+    write_csv(raw, os.path.join(scratch_dir, "apps"), files=3)
+    write_csv(players_raw, os.path.join(scratch_dir, "players"), files=2)
+    a = L.clean_applications(L.read_applications_csv(spark, os.path.join(scratch_dir, "apps")))
+    b = L.clean_applications(raw)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = P.clean_players(P.read_players_csv(spark, os.path.join(scratch_dir, "players")))
+    d = P.clean_players(players_raw)
+    assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
