@@ -3,13 +3,15 @@
 Rows may arrive arbitrarily late, so no watermark can close the state.  Each
 micro-batch instead:
 
-1. stores its rows in a *history* table partitioned by a routing key (a hash
-   bucket of the entity, a day, an hour) and by the batch id, overwriting
-   only that (key, batch) partition - a replayed batch rewrites the same
-   files, so restarts neither lose nor duplicate rows;
+1. stores its rows in a *history* table, one folder per batch id, with rows
+   range-partitioned and sorted by a routing key (a hash bucket of the
+   entity, a day, an hour); only that batch's folder is overwritten, so a
+   replayed batch rewrites the same files and restarts neither lose nor
+   duplicate rows, and the history grows by one folder per batch;
 2. recomputes the derived rows of the touched routing keys from the history
-   (partition pruning reads only those keys) with the same function the
-   batch job uses;
+   (the key filter is pushed to the parquet scan, and the sorted files let
+   it skip row groups of other keys) with the same function the batch job
+   uses;
 3. overwrites exactly those key partitions of the target (dynamic partition
    overwrite), which also removes rows a late arrival made stale.
 
@@ -51,8 +53,9 @@ def recompute_touched(
         touched = [r[0] for r in batch.select(key_col).distinct().collect()]
         if not touched:
             return
-        _dynamic_overwrite(batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")), history_path,
-                           [key_col, BATCH_COL])
+        rows = (batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+                .repartitionByRange(key_col).sortWithinPartitions(key_col))
+        _dynamic_overwrite(rows, history_path, [BATCH_COL])
     finally:
         batch.unpersist()
     history = spark.read.parquet(history_path).where(F.col(key_col).isin(touched)).drop(BATCH_COL)
