@@ -122,3 +122,12 @@ def test_merge_by_key_keeps_existing_and_is_idempotent(spark, scratch_dir):
     first = sorted(map(tuple, merge_by_key(new, path, ["id"]).collect()))
     second = sorted(map(tuple, merge_by_key(new, path, ["id"]).collect()))
     assert first == second and first[0] == (1, "old") and [r[0] for r in first] == [1, 2]
+
+
+def test_broadcast_bound_fails_instead_of_truncating(spark):
+    from rowsmith.sources.tables import bounded
+
+    small = spark.range(5)
+    assert bounded(small, 5, "ids") is small
+    with pytest.raises(ValueError, match="exceed the broadcast bound"):
+        bounded(spark.range(6), 5, "ids")
