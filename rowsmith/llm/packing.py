@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm.text import documents
-from rowsmith.llm.tokens import Encoder, tokenizer_json
+from rowsmith.llm.tokens import encoder, tokenizer_json
 from rowsmith.session import cut_lineage
 
 SEQUENCE_TOKENS = 1024
@@ -76,7 +76,7 @@ def pieces(docs: DataFrame, tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(shared.value)
+        encode = encoder(shared.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -30,20 +30,26 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 class Remembered(dict):
-    """A dictionary that computes missing values and forgets everything when full.
+    """A dictionary that computes missing values and forgets those that went unused when full.
 
     Frequent words are looked up rather than computed again, and memory stays
-    bounded however large the vocabulary of the collection is.
+    bounded however large the vocabulary of the collection is: when ``limit``
+    values are held, they become the older half, of which only what is asked for
+    again is taken over.
     """
 
     def __init__(self, compute: Callable, limit: int = 400_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit // 2, {}
 
     def __missing__(self, key):
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        self[key] = value
         return value
 
 

@@ -17,12 +17,14 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import struct
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-import zlib
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -77,10 +79,19 @@ class Encoder:
         self.spaced = Remembered(lambda chunk: self._encode_chunk(" " + chunk), 300_000)
 
     def _encode_piece(self, piece: str) -> bytes:
-        symbols = piece.encode("utf-8").decode("latin-1").translate(self.symbols)
-        return np.array([t.id for t in self.model.tokenize(symbols)], dtype="<u4").tobytes()
+        if piece.isascii() and piece.isprintable():
+            symbols = piece.replace(" ", self.symbols[32])
+        else:
+            symbols = piece.encode("utf-8").decode("latin-1").translate(self.symbols)
+        ids = [t.id for t in self.model.tokenize(symbols)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_chunk(self, chunk: str) -> bytes:
+        if chunk.isalpha() or chunk[:1] == " " and chunk[1:].isalpha():
+            return self._encode_piece(chunk)
+        if chunk[-1:] in (",", ".") and chunk[-2:-1].isalpha() and chunk[1:-1].isalpha():
+            whole = self.spaced[chunk[1:-1]] if chunk[0] == " " else self.start[chunk[:-1]]
+            return whole + self.piece[chunk[-1]]
         return b"".join(map(self.piece.__getitem__, PIECES.findall(chunk)))
 
     def __call__(self, text: str | None) -> bytes:
@@ -98,6 +109,12 @@ class Encoder:
         return self.piece["\n"].join(lines)
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str) -> Encoder:
+    """The process's encoder: tasks that follow each other in a worker go on with what it remembers."""
+    return Encoder(tokenizer)
+
+
 def _sample_ids(docs: DataFrame, tokenizer, documents_wanted: int) -> list[bytes]:
     """Serialized ids of about so many documents of up to 20,000 characters, chosen by a hash of their id."""
     total = docs.count()
@@ -108,7 +125,7 @@ def _sample_ids(docs: DataFrame, tokenizer, documents_wanted: int) -> list[bytes
                         & (F.length("text") <= DICTIONARY_MAX_CHARS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(tokenizer.value)
+        encode = encoder(tokenizer.value)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([encode(t) for t in batch.column(0).to_pylist()], pa.binary())], ["ids"])
@@ -142,7 +159,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str | None = None,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard = Encoder(shared.value), TaskContext.get().partitionId()
+        encode, shard = encoder(shared.value), TaskContext.get().partitionId()
         compress = zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         ids, frames, counts, start = [], [], [], 0
