@@ -31,7 +31,6 @@ JOBS = {
     "ticket_activity_sessions": tickets.activity_sessions_job,
     "approx_distinct_tickets_per_status_day": tickets.approx_distinct_tickets_job,
     "approx_status_duration_quantiles": tickets.approx_duration_quantiles_job,
-    "legacy_status_group_pairs": tickets.legacy_pairs_job,
     "ticket_log_quarantine": tickets.quarantine_job,
     "ticket_log_partitioned_store": tickets.partitioned_store_job,
     "clean_loan_applications": loans.clean_applications_job,

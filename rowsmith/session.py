@@ -21,7 +21,7 @@ def build_session(master: str | None = None, app_name: str = "rowsmith",
 
     UTC session time zone (all epoch conversions and day boundaries are UTC),
     AQE on so shuffle partitions coalesce and skewed joins split at run time,
-    dynamic partition overwrite, and cleaning of checkpoint files.
+    and cleaning of checkpoint files.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,7 +31,6 @@ def build_session(master: str | None = None, app_name: str = "rowsmith",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
         # Checkpoints cut lineage only; let Spark delete them once unreferenced.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",

@@ -40,13 +40,13 @@ def all_text_schema(columns) -> StructType:
 
 
 def read_csv_strings(spark: SparkSession, path: str, columns=None, sep: str = ",",
-                     encoding: str = "UTF-8", multi_line: bool = False) -> DataFrame:
+                     encoding: str = "UTF-8", multi_line: bool = True) -> DataFrame:
     """Read a header CSV file or folder with every column as text.
 
     With ``columns`` the schema is declared (no inference pass); otherwise
-    the header names the columns and all are read as text.  Set
-    ``multi_line`` when quoted fields may span lines: Spark then reads each
-    file in one task instead of splitting large files.
+    the header names the columns and all are read as text.  Quoted fields may
+    span lines, so each file is read in one task; clear ``multi_line`` to split
+    large files that are known to hold one record per line.
     """
     reader = (spark.read.options(**_TEXT_OPTIONS).option("sep", sep).option("encoding", encoding)
               .option("multiLine", str(multi_line).lower()).option("nullValue", READ_NULL_MARK)
@@ -56,10 +56,10 @@ def read_csv_strings(spark: SparkSession, path: str, columns=None, sep: str = ",
     return reader.option("inferSchema", "false").csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
     """Read a header CSV with declared types; an empty field is NULL, ``NaN``
-    is a floating NaN, and a missing path is an error.  Large files are split
-    over tasks unless ``multi_line`` is set."""
+    is a floating NaN, and a missing path is an error.  ``multi_line`` as in
+    ``read_csv_strings``."""
     return (spark.read.options(**_TEXT_OPTIONS).option("multiLine", str(multi_line).lower())
             .option("nullValue", READ_NULL_MARK).option("emptyValue", "").option("nanValue", "NaN")
             .option("mode", "PERMISSIVE").schema(schema).csv(path))

@@ -33,8 +33,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def overwrite_table(df: DataFrame, path: str, read_back: bool = True,
                     partition_by: Sequence[str] = ()) -> DataFrame | None:
-    """Replace the table at ``path``; return it read back (lazily)."""
-    writer = df.write.mode("overwrite")
+    """Replace the whole table at ``path``, partitions that ``df`` lacks included; return it read back (lazily)."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -100,9 +100,11 @@ def write_routed(df: DataFrame, path: str, band_col: str, keep_unrouted: bool =
                  within: Sequence[str] = ()) -> None:
     """Write each row to the folder of its band (under the ``within`` folders,
     e.g. one per routing scheme); rows without a band go nowhere unless
-    ``keep_unrouted`` is set."""
+    ``keep_unrouted`` is set.  The store then holds these rows only: bands that
+    none of them belongs to are emptied."""
     rows = df if keep_unrouted else df.where(F.col(band_col).isNotNull())
-    rows.write.mode("overwrite").partitionBy(*within, band_col).parquet(path)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*within, band_col).parquet(path))
 
 
 def scan_table(spark: SparkSession, path: str, band_col: str | None = None,
@@ -114,18 +116,6 @@ def scan_table(spark: SparkSession, path: str, band_col: str | None = None,
     return df
 
 
-def bounded(df: DataFrame, limit: int, what: str) -> DataFrame:
-    """Return ``df`` unchanged after checking it has at most ``limit`` rows.
-
-    Used before broadcasting a side whose size the data does not promise;
-    the job fails with a clear message instead of broadcasting too much.
-    """
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what}: {n} rows exceed the broadcast bound of {limit}")
-    return df
-
-
 def merge_by_key(updates: DataFrame, path: str, key: Sequence[str],
                  bucket_col: str = "key_bucket", buckets: int = 64) -> DataFrame:
     """Insert rows whose key is not yet stored; existing keys keep their row.

@@ -124,10 +124,29 @@ def test_merge_by_key_keeps_existing_and_is_idempotent(spark, scratch_dir):
     assert first == second and first[0] == (1, "old") and [r[0] for r in first] == [1, 2]
 
 
-def test_broadcast_bound_fails_instead_of_truncating(spark):
-    from rowsmith.sources.tables import bounded
-
-    small = spark.range(5)
-    assert bounded(small, 5, "ids") is small
-    with pytest.raises(ValueError, match="exceed the broadcast bound"):
-        bounded(spark.range(6), 5, "ids")
+def test_quoted_line_breaks_survive_both_readers(spark, scratch_dir):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    from rowsmith.sources import csv
+
+    rows = [("1", "a\nb"), ("2", "c")]
+    csv.write_csv(spark.createDataFrame(rows, "id string, note string"), scratch_dir + "/notes")
+    schema = StructType([StructField("id", StringType()), StructField("note", StringType())])
+    for back in (csv.read_csv_strings(spark, scratch_dir + "/notes"),
+                 csv.read_csv_typed(spark, scratch_dir + "/notes", schema)):
+        assert sorted(map(tuple, back.collect())) == rows
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_routing_again_empties_bands_without_rows(spark, scratch_dir, mode):
+    from rowsmith.sources.tables import write_routed
+
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        films = spark.createDataFrame([(1, "old"), (2, "new")], "movie_id int, band string")
+        write_routed(films, scratch_dir + "/bands", "band")
+        write_routed(films.where("movie_id = 2"), scratch_dir + "/bands", "band")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    assert [r.movie_id for r in spark.read.parquet(scratch_dir + "/bands").collect()] == [2]

@@ -56,10 +56,6 @@ def test_sessions_match_sql(log, check):
     check(T.activity_sessions(log), T.ACTIVITY_SESSIONS_SQL)
 
 
-def test_legacy_pairs_match_sql(log, check):
-    check(T.legacy_status_group_pairs(log).distinct(), T.LEGACY_STATUS_GROUP_PAIRS_SQL)
-
-
 def test_quarantine_matches_sql(log, check):
     check(T.quarantine_summary(T.quarantine_log(log)), T.LOG_QUARANTINE_SQL)
 
