@@ -6,9 +6,8 @@ line that matches an earlier one (by document, then position) is removed.
 
 All tokens have one order, from rare to frequent.  If two sets are that similar,
 then the first tokens of each (the prefix) have one in common, so only lines with
-a common prefix token are compared.  A pair is compared if the sizes, and the
-places of the common token, still allow the similarity; then the sets are
-intersected.  Equal sets count once: a line that a third of all documents repeat
+a common prefix token are compared.  Sizes, and places of the common token, rule
+out most of the other pairs; for the rest the sets are intersected.  Equal sets count once: a line that a third of all documents repeat
 is one set, and a set needs only one match, so no list of pairs is made.
 
 Everything runs in native functions.
@@ -70,13 +69,38 @@ def _tokens(lines: DataFrame, classes: list[int]) -> DataFrame:
 
 
 def _similar(similarity: float) -> Column:
-    """Whether the sets of ``a`` and ``b`` are similar, given a common prefix token; cheap tests first."""
+    """Whether the sets of lines ``a`` and ``b`` have the similarity; sizes are compared first."""
     least = similarity / (1 + similarity) * (F.col("a.n") + F.col("b.n")) - TINY
-    after = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    return (F.least("a.n", "b.n") >= similarity * F.greatest("a.n", "b.n") - TINY) & (after >= least) & (
+    return (F.least("a.n", "b.n") >= similarity * F.greatest("a.n", "b.n") - TINY) & (
         F.size(F.array_intersect("a.tokens", "b.tokens")) >= least)
 
 
+def _matched(met: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
+    """The sets that are similar to an earlier one, among lines ``met`` at common prefix tokens.
+
+    Each line is first compared with the earliest line at each of its tokens.
+    That settles most copies at one comparison each.  Only lines that are left,
+    at tokens which more than these two hold, are compared with the others there.
+    """
+    place = ["doc_id", "line_no"]
+    earlier = F.struct("b.doc_id", "b.line_no") < F.struct("a.doc_id", "a.line_no")
+    earliest = met.groupBy("token").agg(F.min(F.struct(*place)).alias("first"))
+    pairs = met.join(earliest, "token").where(F.struct(*place) != F.col("first")).select(
+        *place, "set", "first").distinct()
+    known = pairs.join(full, place).alias("a").join(
+        full.alias("b"), F.col("a.first") == F.struct("b.doc_id", "b.line_no")).where(_similar(similarity))
+    known = cut_lineage(known.select(F.col("a.set").alias("similar")).distinct())
+    rest = met.where(F.col("count") > 2).join(known, F.col("set") == F.col("similar"), "left_anti")
+    others = met.join(rest.select("token").distinct(), "token", "left_semi")
+    # The place of a common token bounds how many more there can be.
+    after = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    possible = after >= similarity / (1 + similarity) * (F.col("a.n") + F.col("b.n")) - TINY
+    found = rest.join(full.drop("n"), place).alias("a").join(
+        others.join(full.drop("n"), place).alias("b"),
+        (F.col("a.token") == F.col("b.token")) & earlier & possible & _similar(similarity), "left_semi")
+    return cut_lineage(known.unionByName(found.select(F.col("a.set").alias("similar"))).distinct())
+
+
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Rows ``(doc_id, line_no)`` of all lines that match an earlier line."""
     classes = token_classes(docs)
@@ -89,19 +113,17 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     sets = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line_no", "n", "prefix")).alias("first"))
     posted = sets.select("set", "first.*").select(
         "set", "doc_id", "line_no", "n", F.posexplode("prefix").alias("place", "token"))
-    common = posted.groupBy("token").count().where(F.col("count") > 1).select("token")
+    common = posted.groupBy("token").count().where(F.col("count") > 1)
     met = cut_lineage(posted.join(common, "token"))
     chosen = met.select("doc_id", "line_no").distinct()
     held = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
-    full = _tokens(split_lines(held).join(chosen, ["doc_id", "line_no"]), classes)
-    met = cut_lineage(met.join(full, ["doc_id", "line_no"]))
-    earlier = F.struct("b.doc_id", "b.line_no") < F.struct("a.doc_id", "a.line_no")
-    matched = met.alias("a").join(
-        met.alias("b"), (F.col("a.token") == F.col("b.token")) & earlier & _similar(similarity), "left_semi"
-    ).select("set").distinct()
+    full = cut_lineage(_tokens(split_lines(held).join(chosen, ["doc_id", "line_no"]), classes).select(
+        "doc_id", "line_no", size.alias("n"), "tokens"))
+    matched = _matched(met, full, similarity)
     again = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line_no")).alias("first"),
                                      F.count(F.lit(1)).alias("count"))
-    verdicts = again.join(matched.withColumn("matched", F.lit(True)), "set", "left").where(
+    verdicts = again.join(matched, F.col("set") == F.col("similar"), "left").select(
+        "set", "first", "count", F.col("similar").isNotNull().alias("matched")).where(
         (F.col("count") > 1) | F.col("matched"))
     return lines.select("doc_id", "line_no", "set").join(verdicts, "set").where(
         F.col("matched") | (F.struct("doc_id", "line_no") != F.col("first"))).select("doc_id", "line_no")
