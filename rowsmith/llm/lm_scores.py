@@ -54,8 +54,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> dict[bytes, int]:
     """The ``size - 1`` most frequent words of all documents, numbered from 1; 0 stands for all others."""
-    top = count_words(docs).orderBy(F.desc("n"), "word").limit(size - 1).toPandas()
-    return {bytes(w): k + 1 for k, w in enumerate(top["word"])}
+    top = count_words(docs).orderBy(F.desc("n"), "word").limit(size - 1).toArrow()
+    return {w: k + 1 for k, w in enumerate(top.column("word").to_pylist())}
 
 
 def numbered(text: bytes | None, known: dict[bytes, int]) -> np.ndarray:
@@ -114,9 +114,10 @@ def count_pairs(docs: DataFrame, known: dict[bytes, int], slots: int = PAIR_SLOT
 
     summed = docs.select(F.col("text").cast("string"), "trusted").mapInArrow(
         run, "place long, target long, background long").groupBy("place").agg(
-        F.sum("target").alias("target"), F.sum("background").alias("background")).toPandas()
+        F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
     tables = np.zeros((2, size + slots))
-    tables[:, summed["place"]] = summed[["target", "background"]].to_numpy().T
+    for table, name in zip(tables, ("target", "background")):
+        table[summed.column("place").to_numpy()] = summed.column(name).to_numpy()
     target, background = (Counts(t[:size], t[size:]) for t in tables)
     return target, background.scaled(max(1.0, float(target.words.sum())))
 
