@@ -14,7 +14,7 @@ import argparse
 import sys
 
 from rowsmith.plans import (
-    articles, bookings, journals, loans, models, movies, payments, players, profiles, staff, tickets, weather,
+    articles, bookings, journals, loans, models, movies, payments, players, profiles, staff, stays, tickets, weather,
 )
 
 JOBS = {
@@ -27,6 +27,8 @@ JOBS = {
     "status_transition_counts": tickets.status_transition_counts_job,
     "group_transition_counts": tickets.group_transition_counts_job,
     "ticket_reopen_rates": tickets.reopen_rates_job,
+    "group_daily_load": tickets.group_daily_load_job,
+    "ticket_resolution_times": tickets.resolution_times_job,
     "open_tickets_daily": tickets.open_tickets_daily_job,
     "ticket_activity_sessions": tickets.activity_sessions_job,
     "approx_distinct_tickets_per_status_day": tickets.approx_distinct_tickets_job,
@@ -58,6 +60,7 @@ JOBS = {
     "cumulative_payments_first_1000": payments.first_1000_job,
     "loan_payment_totals": payments.totals_job,
     "loan_yearly_interest_share": payments.yearly_interest_job,
+    "loan_portfolio_by_month": payments.portfolio_job,
     "payment_schedule_checks": payments.checks_job,
     "route_movies_by_bands": movies.route_job,
     "movie_band_counts": movies.band_counts_job,
@@ -65,6 +68,9 @@ JOBS = {
     "seed_and_append_articles": articles.seed_and_append_job,
     "article_upsert": articles.upsert_job,
     "booking_mart": bookings.mart_job,
+    "guest_booking_cohorts": bookings.guest_cohorts_job,
+    "booking_lead_time": stays.lead_time_job,
+    "hotel_occupancy_by_month": stays.occupancy_job,
     "booking_rejects": bookings.rejects_job,
     "booking_revenue_by_hotel_month": bookings.revenue_job,
     "approx_distinct_guests_per_hotel": bookings.approx_guests_job,

@@ -16,13 +16,13 @@ Rules:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, DateType, DecimalType, DoubleType, LongType, StringType, StructField, StructType,
 )
 
-from rowsmith.functions.dates import parse_dates
+from rowsmith.functions.dates import month_start, parse_dates
 from rowsmith.operators.graph import bipartite_components
 from rowsmith.operators.ordered import assign_surrogate_keys
 from rowsmith.session import fresh_run_dir, read_table, target_dir
@@ -171,6 +171,28 @@ def read_inputs(spark: SparkSession, tables_dir: str):
             read_table(spark, tables_dir, "hotels"))
 
 
+def guest_cohorts(mart: DataFrame) -> DataFrame:
+    """How many guests who first booked in one month book again in each later month.
+
+    Bookings are first counted per guest and month, so a guest who holds a large
+    share of them is a few rows in the windows.
+    """
+    month = month_start("booking_date")
+    monthly = mart.where(F.col("booking_date").isNotNull()).groupBy(
+        "client_id", month.alias("month")).agg(F.count(F.lit(1)).alias("bookings"))
+    first = F.min("month").over(Window.partitionBy("client_id"))
+    after = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    counted = monthly.withColumn("cohort_month", first).groupBy(
+        "cohort_month", after.cast("int").alias("months_after")).agg(
+        F.count(F.lit(1)).alias("guests"), F.sum("bookings").alias("bookings"))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("guests"))).over(Window.partitionBy("cohort_month"))
+    return counted.withColumn("cohort_size", size).withColumn("retention", F.col("guests") / F.col("cohort_size"))
+
+
+def guest_cohorts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return guest_cohorts(mart_rows(*read_inputs(spark, tables_dir), rates_table(spark)))
+
+
 def read_csv_extracts(spark: SparkSession, bookings_csv: str, guests_csv: str, hotels_csv: str):
     """The three CSV extracts with header and typed columns; a missing file fails."""
     from rowsmith.sources.csv import read_csv_typed
@@ -180,10 +202,13 @@ def read_csv_extracts(spark: SparkSession, bookings_csv: str, guests_csv: str, h
             read_csv_typed(spark, hotels_csv, HOTEL_SCHEMA))
 
 
+def load_new_mart(spark: SparkSession, bookings: DataFrame, guests: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Load a new mart table from the three extracts and return it."""
+    return load_mart(spark, mart_rows(bookings, guests, hotels, rates_table(spark)), fresh_run_dir(spark, "booking_mart"))
+
+
 def mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load a new mart table from the extracts and return it."""
-    b, g, h = read_inputs(spark, tables_dir)
-    return load_mart(spark, mart_rows(b, g, h, rates_table(spark)), fresh_run_dir(spark, "booking_mart"))
+    return load_new_mart(spark, *read_inputs(spark, tables_dir))
 
 
 def rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,3 +291,14 @@ reach(x, y) AS (SELECT x, y FROM links UNION SELECT r.x, l.y FROM reach r JOIN l
 comp AS (SELECT x AS hotel_id, min(y) AS cluster_id FROM reach GROUP BY x)
 SELECT hotel_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
 """
+
+GUEST_COHORTS_SQL = f"""
+WITH m AS (
+  SELECT client_id, date_trunc('month', booking_date) AS month FROM ({MART_ROWS_SQL}) WHERE booking_date IS NOT NULL),
+c AS (SELECT client_id, min(month) AS cohort FROM m GROUP BY client_id),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_after,
+  count(DISTINCT client_id) AS guests, count(*) AS bookings, any_value(cohort_size) AS cohort_size,
+  count(DISTINCT client_id) / any_value(cohort_size) AS retention
+FROM m JOIN c USING (client_id) JOIN s USING (cohort) GROUP BY 1, 2
+"""

@@ -122,15 +122,20 @@ def sample_by_income_type(raw: DataFrame, fraction: float = 0.01, seed: int = 7)
 
 # Jobs ---------------------------------------------------------------------
 
-def clean_applications_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the cleaned table (overwrite) and its null profile; return the table."""
-    clean = clean_applications(read_applications(spark, tables_dir))
-    table = overwrite_table(clean, target_dir(spark, tables_dir, "loans", "applications_clean"))
-    overwrite_table(null_profile(table), target_dir(spark, tables_dir, "loans", "applications_null_profile"),
+def load_applications(spark: SparkSession, extract: DataFrame, source: str) -> DataFrame:
+    """Write the cleaned table (overwrite) and its null profile; return the table.
+
+    ``source`` is the folder of the extract; each has its own target."""
+    table = overwrite_table(clean_applications(extract), target_dir(spark, source, "loans", "applications_clean"))
+    overwrite_table(null_profile(table), target_dir(spark, source, "loans", "applications_null_profile"),
                     read_back=False)
     return table
 
 
+def clean_applications_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_applications(spark, read_applications(spark, tables_dir), tables_dir)
+
+
 def null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return null_profile(clean_applications(read_applications(spark, tables_dir)))
 

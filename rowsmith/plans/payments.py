@@ -15,7 +15,8 @@ from pyspark.sql.types import (
     DateType, DoubleType, FloatType, IntegerType, LongType, StructField, StructType,
 )
 
-from rowsmith.operators.ordered import running_totals
+from rowsmith.functions.dates import month_start
+from rowsmith.operators.ordered import fill_down, running_totals
 from rowsmith.session import read_table, target_dir
 from rowsmith.sources.tables import overwrite_table, recreate_and_load
 
@@ -82,6 +83,24 @@ def yearly_interest_share(schedules: DataFrame) -> DataFrame:
     return per.withColumn("interest_share", F.when(total != 0, F.coalesce(F.col("interest_paid"), F.lit(0.0)) / total))
 
 
+def portfolio_by_month(schedules: DataFrame) -> DataFrame:
+    """The whole loan book per calendar month: loans, amounts due and debt outstanding.
+
+    A missing balance is the loan's last known one.  Of each loan the debt after
+    its last payment of the month counts.
+    """
+    rows = fill_down(distinct_rows(schedules).withColumn("month", month_start("month")), ["balance"], "payment_no", keys=["loan_id"])
+    of_loan = rows.groupBy("month", "loan_id").agg(
+        F.count_if(F.col("payment").isNull()).alias("missing"),
+        F.sum(F.col("interest").cast("double")).alias("interest_due"),
+        F.sum(F.col("principal").cast("double")).alias("principal_due"),
+        F.max(F.struct("payment_no", F.col("balance").cast("double").alias("debt"))).getField("debt").alias("debt"))
+    return of_loan.groupBy("month").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("missing").alias("missing"),
+        F.sum("interest_due").alias("interest_due"), F.sum("principal_due").alias("principal_due"),
+        F.sum("debt").alias("outstanding"))
+
+
 def schedule_reasons(schedules: DataFrame) -> DataFrame:
     """Each distinct row with its reason: null_amounts, split_mismatch or ok."""
     rows = distinct_rows(schedules)
@@ -142,6 +161,10 @@ def checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule_check_summary(reasons, gapped_loans(schedules))
 
 
+def portfolio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolio_by_month(read_schedules(spark, tables_dir))
+
+
 # Expected results as DuckDB SQL -----------------------------------------------
 
 _RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -199,3 +222,17 @@ SELECT loan_id, year(month) AS year, count(*) AS payments,
        END AS interest_share
 FROM (SELECT DISTINCT * FROM payment_schedules) GROUP BY ALL
 """
+
+PORTFOLIO_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM payment_schedules),
+filled AS (
+  SELECT *, last_value(balance IGNORE NULLS) OVER (
+    PARTITION BY loan_id ORDER BY payment_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS debt,
+    row_number() OVER (PARTITION BY loan_id, date_trunc('month', month) ORDER BY payment_no DESC) AS from_last
+  FROM rows)
+SELECT CAST(date_trunc('month', month) AS DATE) AS month, count(DISTINCT loan_id) AS loans,
+  count(*) FILTER (WHERE payment IS NULL) AS missing, sum(CAST(interest AS DOUBLE)) AS interest_due,
+  sum(CAST(principal AS DOUBLE)) AS principal_due,
+  sum(CAST(debt AS DOUBLE)) FILTER (WHERE from_last = 1) AS outstanding
+FROM filled GROUP BY 1
+"""

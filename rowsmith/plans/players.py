@@ -61,13 +61,18 @@ def club_player_counts(clean: DataFrame) -> DataFrame:
         F.avg(age_as_int()).alias("mean_age"))
 
 
-def age_band_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the cleaned rows (not the raw sheet) and return the band counts."""
-    clean = overwrite_table(clean_players(read_players(spark, tables_dir)),
-                            target_dir(spark, tables_dir, "players", "players_clean"))
+def load_players(spark: SparkSession, sheet: DataFrame, source: str) -> DataFrame:
+    """Write the cleaned rows (not the raw sheet) and return the band counts.
+
+    ``source`` is the folder of the sheet; each has its own target."""
+    clean = overwrite_table(clean_players(sheet), target_dir(spark, source, "players", "players_clean"))
     return age_band_report(clean)
 
 
+def age_band_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_players(spark, read_players(spark, tables_dir), tables_dir)
+
+
 def clean_players_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_players(read_players(spark, tables_dir))
 

@@ -23,9 +23,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowsmith.functions.dates import epoch_month_start
 from rowsmith.operators.changelog import field_matches, pivot_change_log
 from rowsmith.operators.ordered import ordered_scan
 from rowsmith.session import read_table, target_dir
@@ -180,6 +181,7 @@ def group_transition_counts(frame: DataFrame) -> DataFrame:
 
 RESOLVED_STATUS = "resolved"
 REOPENED_STATUS = "reopened"
+DONE_STATUSES = (RESOLVED_STATUS, "closed")
 
 
 def reopen_rates(frame: DataFrame) -> DataFrame:
@@ -382,6 +384,63 @@ def current_ticket_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_ticket_state(timeline_frame(read_log(spark, tables_dir)))
 
 
+def _holder(group: str, status: str) -> Column:
+    """The support group that works on a ticket in this state, if any."""
+    idle = F.coalesce(F.col(status).isin(*DONE_STATUSES), F.lit(False)) | (F.col(group) == "")
+    return F.when(~idle, F.col(group))
+
+
+def group_daily_load(frame: DataFrame) -> DataFrame:
+    """Tickets that each group received, gave away and held, per UTC day with a change.
+
+    Changes are summed per group and second.  Levels within a day then come from
+    that day's seconds, and levels between days from one row per day, so no task
+    sorts all changes of a busy group.
+    """
+    moves = frame.select("restime", _holder("group_name", "status").alias("to"),
+                         _holder("group_before", "status_before").alias("from")).where(
+        ~F.col("to").eqNullSafe(F.col("from")))
+    ends = F.explode(F.array(F.struct(F.col("to").alias("group_name"), F.lit(1).alias("came")),
+                             F.struct(F.col("from").alias("group_name"), F.lit(0).alias("came"))))
+    day = F.to_date(F.timestamp_seconds("restime"))
+    seconds = moves.select("restime", ends.alias("end")).where(F.col("end.group_name").isNotNull()).groupBy(
+        F.col("end.group_name").alias("group_name"), day.alias("day"), "restime").agg(
+        F.sum("end.came").alias("arrived"), F.sum(1 - F.col("end.came")).alias("departed"))
+    change = F.col("arrived") - F.col("departed")
+    within = seconds.withColumn("level", F.sum(change).over(
+        Window.partitionBy("group_name", "day").orderBy("restime")))
+    days = within.groupBy("group_name", "day").agg(
+        F.sum("arrived").alias("arrived"), F.sum("departed").alias("departed"), F.max("level").alias("highest"),
+        F.min(F.pmod("restime", F.lit(DAY_SECONDS))).alias("first_second"))
+    held = days.withColumn("end_tickets", F.sum(change).over(Window.partitionBy("group_name").orderBy("day")))
+    before = F.col("end_tickets") - change
+    # What was held before counts towards the day unless it changed at its very first second.
+    peak = F.greatest(before + F.col("highest"), F.when(F.col("first_second") > 0, before))
+    return held.select("group_name", "day", "arrived", "departed", peak.alias("peak_tickets"), "end_tickets")
+
+
+def resolution_times(frame: DataFrame) -> DataFrame:
+    """Per month of opening: tickets, how many were ever resolved, and the hours that took."""
+    tickets = frame.groupBy("ticket_id").agg(
+        F.min("restime").alias("opened"),
+        F.min(F.when(F.col("status") == RESOLVED_STATUS, F.col("restime"))).alias("resolved"))
+    timed = tickets.select(epoch_month_start("opened").alias("month"),
+                           (F.col("resolved") - F.col("opened")).alias("seconds"))
+    least = "percentile_disc({}) WITHIN GROUP (ORDER BY seconds) / 3600.0D"
+    return timed.groupBy("month").agg(
+        F.count(F.lit(1)).alias("tickets"), F.count("seconds").alias("resolved"),
+        (F.avg("seconds") / 3600.0).alias("mean_hours"),
+        F.expr(least.format(0.5)).alias("median_hours"), F.expr(least.format(0.9)).alias("p90_hours"))
+
+
+def group_daily_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return group_daily_load(timeline_frame(read_log(spark, tables_dir)))
+
+
+def resolution_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resolution_times(timeline_frame(read_log(spark, tables_dir)))
+
+
 DEFAULT_AS_OF = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
 
 
@@ -604,3 +663,34 @@ SELECT CAST(date_trunc('month', to_timestamp(restime)) AS DATE) AS month, group_
 FROM ordered_moves WHERE status = 'resolved'
 GROUP BY ALL
 """
+
+GROUP_DAILY_LOAD_SQL = TIMELINE_CTE_SQL + """
+, holding AS (
+  SELECT ticket_id, restime,
+    CASE WHEN group_name <> '' AND (status IS NULL OR status NOT IN ('resolved', 'closed')) THEN group_name END AS holder
+  FROM timeline),
+moves AS (
+  SELECT *, lag(holder) OVER (PARTITION BY ticket_id ORDER BY restime) AS earlier FROM holding),
+ends AS (
+  SELECT holder AS group_name, restime, 1 AS came, 0 AS went FROM moves WHERE holder IS DISTINCT FROM earlier
+  UNION ALL SELECT earlier, restime, 0, 1 FROM moves WHERE holder IS DISTINCT FROM earlier),
+seconds AS (
+  SELECT group_name, restime, CAST(to_timestamp(restime) AS DATE) AS day, sum(came) AS came, sum(went) AS went
+  FROM ends WHERE group_name IS NOT NULL GROUP BY ALL),
+levels AS (
+  SELECT *, sum(came - went) OVER (PARTITION BY group_name ORDER BY restime) AS level FROM seconds)
+SELECT group_name, day, CAST(sum(came) AS BIGINT) AS arrived, CAST(sum(went) AS BIGINT) AS departed,
+  CAST(greatest(max(level), max(CASE WHEN restime % 86400 > 0 THEN level - came + went END)) AS BIGINT) AS peak_tickets,
+  CAST(arg_max(level, restime) AS BIGINT) AS end_tickets
+FROM levels GROUP BY ALL
+"""
+
+RESOLUTION_TIMES_SQL = TIMELINE_CTE_SQL + """
+, times AS (
+  SELECT min(restime) AS opened, min(restime) FILTER (WHERE status = 'resolved') - min(restime) AS seconds
+  FROM timeline GROUP BY ticket_id)
+SELECT CAST(date_trunc('month', to_timestamp(opened)) AS DATE) AS month, count(*) AS tickets, count(seconds) AS resolved,
+  avg(seconds) / 3600.0 AS mean_hours, quantile_disc(seconds, 0.5) / 3600.0 AS median_hours,
+  quantile_disc(seconds, 0.9) / 3600.0 AS p90_hours
+FROM times GROUP BY 1
+"""
