@@ -5,7 +5,8 @@
 * Purpose: a text classifier trained on the rule-labelled purposes labels
   the texts no rule matches (other spellings, other cases).
 * Ticket resolution: a regression from a ticket's first day of log activity
-  to the hours until it first reaches ``resolved``.
+  to the hours until it first reaches ``resolved``, for tickets that are still
+  open after that day.
 
 All fitting is distributed Spark ML (no collection of training data); each
 job returns the scored rows.  ``holdout`` keeps a seeded share of labelled
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    HashingTF, IDF, IndexToString, NGram, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler,
+    FeatureHasher, HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler,
 )
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ SEED = 17
 
 
 def category(c) -> F.Column:
-    """Categorical text for indexing: NULL and empty text get names of their own."""
+    """Categorical text: NULL and empty text get names of their own."""
     col = F.col(c) if isinstance(c, str) else c
     return F.when(col.isNull(), "(null)").when(col == "", "(empty)").otherwise(col)
 
@@ -44,17 +45,15 @@ def fit_cached(pipeline: Pipeline, training: DataFrame) -> PipelineModel:
         training.unpersist()
 
 
-def _categorical_stages(cols):
-    stages, outs = [], []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_oh", handleInvalid="keep"))
-        outs.append(f"{c}_oh")
-    return stages, outs
+def _feature_stages(numeric: list[str], categories: list[str], slots: int) -> list:
+    """Numbers as they are and categories hashed, so no list of values is built, however many there are."""
+    return [FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=slots),
+            VectorAssembler(inputCols=[*numeric, "hashed"], outputCol="features", handleInvalid="keep")]
 
 
 # Income ---------------------------------------------------------------------
 
+INCOME_PENALTY = 30000.0
 INCOME_CATEGORIES = ("EDUCATION_N", "FAMILY_STATUS_N", "GENDER_N", "INCOME_TYPE_N", "DEBT_N", "PURPOSE_CATEGORY_N")
 
 
@@ -79,27 +78,29 @@ def income_features(clean: DataFrame) -> DataFrame:
 
 
 def income_pipeline() -> Pipeline:
-    stages, outs = _categorical_stages(INCOME_CATEGORIES)
     numeric = ["children_f", "children_missing", "employed_years", "employed_missing", "pensioner_days", "age_f"]
-    stages.append(VectorAssembler(inputCols=numeric + outs, outputCol="features", handleInvalid="keep"))
-    stages.append(LinearRegression(featuresCol="features", labelCol="log_income", predictionCol="log_pred",
-                                   regParam=0.01, elasticNetParam=0.0))
-    return Pipeline(stages=stages)
+    return Pipeline(stages=[
+        *_feature_stages(numeric, INCOME_CATEGORIES, 1024),
+        LinearRegression(featuresCol="features", labelCol="income", predictionCol="predicted", regParam=INCOME_PENALTY,
+                         elasticNetParam=0.0)])
 
 
 def fit_income_model(clean: DataFrame) -> PipelineModel:
-    known = income_features(clean).where(F.col("TOTAL_INCOME") > 0).withColumn(
-        "log_income", F.log(F.col("TOTAL_INCOME").cast("double")))
+    """Fitted to incomes themselves: the mean of their logarithms would predict too little."""
+    known = income_features(clean).withColumn("income", finite("TOTAL_INCOME")).where(F.col("income") > 0)
     return fit_cached(income_pipeline(), known)
 
 
+def predicted_income() -> F.Column:
+    return F.greatest(F.col("predicted"), F.lit(0.0))
+
+
 def impute_income_with_model(clean: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     """Cleaned rows whose missing incomes are filled with model predictions."""
     model = model or fit_income_model(clean)
     scored = model.transform(income_features(clean))
-    predicted = F.exp(F.col("log_pred"))
     return scored.select(*[c for c in L.CLEAN_COLUMNS if c != "TOTAL_INCOME2"],
-                         F.coalesce(F.col("TOTAL_INCOME").cast("double"), predicted).cast("float")
+                         F.coalesce(F.col("TOTAL_INCOME").cast("double"), predicted_income()).cast("float")
                          .alias("TOTAL_INCOME2"),
                          F.col("TOTAL_INCOME").isNull().alias("INCOME_IMPUTED"))
 
@@ -109,7 +110,7 @@ def income_holdout_errors(clean: DataFrame, fraction: float = 0.2) -> dict:
     known = clean.where(F.col("TOTAL_INCOME") > 0).withColumn("__u", F.rand(SEED))
     train, test = known.where(F.col("__u") >= fraction), known.where(F.col("__u") < fraction)
     model = fit_income_model(train)
-    pred = model.transform(income_features(test)).withColumn("p", F.exp("log_pred"))
+    pred = model.transform(income_features(test)).withColumn("p", predicted_income())
     means = train.groupBy("INCOME_TYPE").agg(F.avg("TOTAL_INCOME").alias("m"))
     base = test.join(means, test["INCOME_TYPE"].eqNullSafe(means["INCOME_TYPE"]), "left")
     err = pred.agg(F.sqrt(F.avg((F.col("p") - F.col("TOTAL_INCOME")) ** 2))).first()[0]
@@ -125,9 +126,9 @@ def purpose_pipeline() -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="purpose_text", outputCol="chars", pattern="", gaps=True, minTokenLength=1),
         NGram(n=4, inputCol="chars", outputCol="grams"),
-        HashingTF(inputCol="grams", outputCol="tf", numFeatures=1 << 16),
+        HashingTF(inputCol="grams", outputCol="tf", numFeatures=1 << 14),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="applications", maxIter=50, regParam=0.001),
     ])
 
 
@@ -136,8 +137,11 @@ def _purpose_text(df: DataFrame) -> DataFrame:
 
 
 def fit_purpose_model(clean: DataFrame) -> tuple[PipelineModel, list[str]]:
-    """The fitted text model and its category labels (index order)."""
-    labelled = _purpose_text(clean.where(F.col("PURPOSE_CATEGORY").isNotNull()))
+    """The fitted text model and its category labels (index order).
+
+    Each text is learned once, weighted by the applications that give it."""
+    labelled = _purpose_text(clean.where(F.col("PURPOSE_CATEGORY").isNotNull())).groupBy(
+        "purpose_text", "PURPOSE_CATEGORY").agg(F.count(F.lit(1)).cast("double").alias("applications"))
     indexer = StringIndexer(inputCol="PURPOSE_CATEGORY", outputCol="label").fit(labelled)
     return fit_cached(purpose_pipeline(), indexer.transform(labelled)), list(indexer.labels)
 
@@ -159,13 +163,22 @@ def label_purposes_with_model(clean: DataFrame, fitted=None) -> DataFrame:
     }).drop("MODEL_CATEGORY")
 
 
-def purpose_holdout_accuracy(clean: DataFrame, fraction: float = 0.2) -> float:
-    labelled = clean.where(F.col("PURPOSE_CATEGORY").isNotNull()).withColumn("__u", F.rand(SEED))
-    train, test = labelled.where(F.col("__u") >= fraction), labelled.where(F.col("__u") < fraction)
-    model, labels = fit_purpose_model(train)
-    scored = IndexToString(inputCol="prediction", outputCol="pred", labels=labels).transform(
-        model.transform(_purpose_text(test)))
-    return scored.agg(F.avg((F.col("pred") == F.col("PURPOSE_CATEGORY")).cast("double"))).first()[0]
+def purpose_holdout_accuracy(clean: DataFrame, folds: int = 3) -> dict:
+    """Share of distinct texts labelled right by a model that has not seen them, next to
+    always naming the most frequent category."""
+    labelled = _purpose_text(clean.where(F.col("PURPOSE_CATEGORY").isNotNull())).withColumn(
+        "__fold", F.pmod(F.xxhash64("purpose_text"), F.lit(folds)))
+    right = usual = texts = 0
+    for fold in range(folds):
+        train, test = labelled.where(F.col("__fold") != fold), labelled.where(F.col("__fold") == fold)
+        model, labels = fit_purpose_model(train)
+        top = train.groupBy("PURPOSE_CATEGORY").count().orderBy(F.desc("count"), "PURPOSE_CATEGORY").first()[0]
+        scored = IndexToString(inputCol="prediction", outputCol="pred", labels=labels).transform(
+            model.transform(test.select("purpose_text", "PURPOSE_CATEGORY").distinct()))
+        got = scored.agg(F.count_if(F.col("pred") == F.col("PURPOSE_CATEGORY")),
+                         F.count_if(F.col("PURPOSE_CATEGORY") == top), F.count(F.lit(1))).first()
+        right, usual, texts = right + got[0], usual + got[1], texts + got[2]
+    return {"model": right / texts, "baseline": usual / texts}
 
 
 # Ticket resolution ----------------------------------------------------------
@@ -175,14 +188,23 @@ DAY = 86400
 
 
 def ticket_first_day_features(log: DataFrame) -> DataFrame:
-    """Per ticket: activity of its first 24 hours and the hours to its first
-    'resolved' status (NULL when never resolved)."""
+    """Per ticket that its first 24 hours did not resolve: their activity, and the hours
+    to its first 'resolved' status (NULL when never resolved).
+
+    Rows meet their ticket by calendar day, so a ticket with a large share of the log
+    is spread over its days.
+    """
     rows = log.dropDuplicates(list(T.LOG_COLUMNS))
     name = F.lower("fieldname")
     first = rows.groupBy("objectid").agg(
         F.min("restime").alias("first_restime"),
         F.min(F.when((name == "status") & (F.col("fieldvalue") == RESOLVED), F.col("restime"))).alias("resolved_at"))
-    day = rows.join(first, "objectid").where(F.col("restime") < F.col("first_restime") + F.lit(DAY))
+    first = first.where(F.col("resolved_at").isNull() | (F.col("resolved_at") >= F.col("first_restime") + F.lit(DAY)))
+    day_of = lambda c: F.floor(F.col(c) / F.lit(DAY))
+    days = first.select("objectid", "first_restime", F.explode(
+        F.array(day_of("first_restime"), day_of("first_restime") + 1)).alias("day"))
+    day = rows.withColumn("day", day_of("restime")).join(days, ["objectid", "day"]).where(
+        F.col("restime") < F.col("first_restime") + F.lit(DAY))
     feats = day.groupBy("objectid").agg(
         F.count(F.lit(1)).alias("rows_day1"),
         F.count_if(name == "status").alias("status_rows"),
@@ -202,13 +224,12 @@ def ticket_first_day_features(log: DataFrame) -> DataFrame:
 
 
 def resolution_pipeline() -> Pipeline:
-    stages, outs = _categorical_stages(["first_status", "priority", "group_day1"])
     numeric = ["rows_day1", "status_rows", "group_rows", "comment_rows", "priority_rows", "assignee_rows",
                "distinct_values", "span_s"]
-    stages.append(VectorAssembler(inputCols=numeric + outs, outputCol="features", handleInvalid="keep"))
-    stages.append(GBTRegressor(featuresCol="features", labelCol="log_hours", predictionCol="log_pred",
-                               maxIter=30, maxDepth=4, seed=SEED))
-    return Pipeline(stages=stages)
+    return Pipeline(stages=[
+        *_feature_stages(numeric, ["first_status", "priority", "group_day1"], 64),
+        GBTRegressor(featuresCol="features", labelCol="log_hours", predictionCol="log_pred", lossType="absolute",
+                     maxIter=10, maxDepth=2, stepSize=0.1, minInstancesPerNode=20, seed=SEED)])
 
 
 def fit_resolution_model(features: DataFrame) -> PipelineModel:

@@ -17,7 +17,7 @@ def clean(spark, sf_dir):
 
 def test_income_model_not_worse_than_group_mean(clean):
     errors = MD.income_holdout_errors(clean)
-    assert errors["model_rmse"] <= errors["baseline_rmse"] * 1.05, errors
+    assert errors["model_rmse"] <= errors["baseline_rmse"] * 1.01, errors
 
 
 def test_income_model_fills_every_missing_income(clean):
@@ -28,8 +28,9 @@ def test_income_model_fills_every_missing_income(clean):
     assert kept == 0
 
 
-def test_purpose_model_learns_the_rules(clean):
-    assert MD.purpose_holdout_accuracy(clean) >= 0.95
+def test_purpose_model_labels_texts_it_has_not_seen(clean):
+    right = MD.purpose_holdout_accuracy(clean)
+    assert right["model"] >= 0.85 > right["baseline"], right
 
 
 def test_purpose_model_labels_other_spellings(spark, clean):
@@ -40,7 +41,7 @@ def test_purpose_model_labels_other_spellings(spark, clean):
     assert upper_car and all(rows[p] == "операции с автомобилем" for p in upper_car)
 
 
-def test_resolution_model_beats_median(spark, sf_dir):
+def test_resolution_model_is_near_the_median(spark, sf_dir):
     feats = MD.ticket_first_day_features(T.read_log(spark, sf_dir)).cache()
     errors = MD.resolution_holdout_errors(feats)
     assert errors["model_mae"] <= errors["baseline_mae"] * 1.05, errors
