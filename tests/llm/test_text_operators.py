@@ -6,10 +6,12 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -223,6 +225,32 @@ def test_lm_scores_prefer_texts_like_the_trusted_ones(spark, nothing):
     assert lm_scores.cross_entropy_difference(nothing, nothing).count() == 0
 
 
+def test_lm_scores_count_every_word_and_pair(spark):
+    rng = random.Random(7)
+    # Far more distinct words and pairs than a table of 65,536 words or 1,048,576 pairs holds.
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.1)) % 900_000}" for _ in range(6_000))) for i in range(300)]
+    docs = spark.createDataFrame([*rows, (None, "w1 w2 w1")], "doc_id long, text string").repartition(8)
+    chosen = [i for i, _ in rows if i % 3 == 0]
+    found = by_id(lm_scores.cross_entropy_difference(docs, docs.where("doc_id % 3 = 0"), block_words=300_000))
+    assert len(found) == 301
+    words, pairs = (Counter(), Counter()), (Counter(), Counter())
+    for i, text in [*rows, (None, "w1 w2 w1")]:
+        w = text.split()
+        for k in (0, 1) if i in chosen else (1,):
+            words[k].update(w)
+            pairs[k].update(zip(w, w[1:]))
+    assert len(words[1]) > 1 << 16 and len(pairs[1]) > 1 << 20
+    size = words[0].total()
+    for i, text in [*rows[:4], (None, "w1 w2 w1")]:
+        w, losses = text.split(), []
+        for k, scale in enumerate((1, size / words[1].total())):
+            alone = [(words[k][b] * scale + 1) / (size + len(words[1])) for b in w]
+            likely = [alone[0]] + [(pairs[k][a, b] * scale + 5 * p) / (words[k][a] * scale + 5)
+                                   for a, b, p in zip(w, w[1:], alone[1:])]
+            losses.append(-sum(map(math.log, likely)) / len(w))
+        assert found[i] == pytest.approx((len(w), *losses, losses[1] - losses[0]))
+
+
 def test_toxicity_finds_unseen_toxic_texts():
     rng = random.Random(8)
     plain = [a + b for a in "bdgklm" for b in ("ara", "ino", "ute", "eso")]
