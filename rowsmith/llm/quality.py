@@ -1,12 +1,12 @@
 """Document quality from simple rules and a hashed n-gram log-likelihood ratio.
 
-Two multinomials over hashed word pairs are counted: one of trusted documents,
-one of the whole collection.  A document's score is the mean logarithm of their
-ratio over its pairs, so it doesn't depend on length.  Every document at or above
+Two multinomials over hashed words and word pairs are counted: one of trusted
+documents, one of the whole collection.  A document's score is the mean logarithm
+of their ratio over its words and pairs, so it doesn't depend on length.  Every document at or above
 a fixed threshold is kept, and the same document always gets the same verdict.
 Rules that need no model reject texts that are too short or repeat themselves.
 
-Everything runs in native functions.  Word pairs are read from an exploded
+Everything runs in native functions.  Words and pairs are read from an exploded
 position, which generated code evaluates; only the two tables of
 ``buckets`` counts reach the driver.
 """
@@ -26,7 +26,8 @@ WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 SYMBOLS = "[#*$%&|<>]"
-KEEP_FROM = -1.0
+# Between labelled good documents that were not among the trusted ones and labelled bad ones.
+KEEP_FROM = -0.05
 
 
 def _hashes(docs: DataFrame) -> DataFrame:
@@ -34,18 +35,21 @@ def _hashes(docs: DataFrame) -> DataFrame:
         "h", F.transform("words", lambda w: F.xxhash64(w)))
 
 
-def _pair_bucket(buckets: int) -> Column:
-    """Bucket of the word at position ``i`` and the next one; the last word stands alone."""
-    return F.pmod(F.expr("xxhash64(try_element_at(h, i), try_element_at(h, i + 1))"), F.lit(buckets)).cast("int")
+def _buckets(buckets: int) -> list[Column]:
+    """Bucket of the word at position ``i``, and of the pair of it and the next one (the last word: of it alone)."""
+    return [F.pmod(F.expr(h), F.lit(buckets)).cast("int") for h in (
+        "try_element_at(h, i)", "xxhash64(try_element_at(h, i), try_element_at(h, i + 1))")]
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """Logarithm of target over raw probability for each bucket, from all pairs of all documents."""
+    """Logarithm of target over raw probability for each bucket, from all words and pairs of all documents."""
     ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct().withColumn("trusted", F.lit(1))
-    pairs = with_positions(_hashes(docs.select("doc_id", "text").join(ids, "doc_id", "left")).select("trusted", "h"), "h")
-    counted = pairs.groupBy(_pair_bucket(buckets).alias("bucket")).agg(
+    places = with_positions(_hashes(docs.select("doc_id", "text").join(ids, "doc_id", "left")).select("trusted", "h"), "h")
+    counted = places.select("trusted", F.explode(F.array(_buckets(buckets))).alias("bucket")).groupBy("bucket").agg(
         F.count("trusted").alias("target"), F.count(F.lit(1)).alias("raw")).collect()
-    target, raw = [1.0] * buckets, [1.0] * buckets
+    # Smoothing has the same weight in both, so it doesn't favour either in small collections.
+    total = max(1, sum(r.target for r in counted))
+    target, raw = [1.0] * buckets, [max(1.0, sum(r.raw for r in counted) / total)] * buckets
     for r in counted:
         target[r.bucket] += r.target
         raw[r.bucket] += r.raw
@@ -90,7 +94,8 @@ def judge(docs: DataFrame, ratios: list[float], keep_from: float = KEEP_FROM) ->
     facts = ["doc_id", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     # A constant that the optimizer folds into one array.
     table = F.split(F.lit(",".join(f"{r:.6f}" for r in ratios)), ",").cast("array<double>")
-    score = F.when(F.size("h") > 0, F.element_at(table, _pair_bucket(len(ratios)) + 1))
+    word, pair = (F.element_at(table, b + 1) for b in _buckets(len(ratios)))
+    score = F.when(F.size("h") > 0, (word + pair) / 2)
     scored = rows.select("row", *facts, "h", F.explode_outer(F.sequence(F.lit(1), F.greatest(
         F.size("h"), F.lit(1)))).alias("i")).groupBy("row").agg(
         *(F.first(c).alias(c) for c in facts), F.count(score).alias("n_words"),

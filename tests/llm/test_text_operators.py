@@ -180,6 +180,16 @@ def test_quality_facts_equal_brute_force(docs, rows, nothing):
     assert quality.judge(nothing, [0.0]).count() == 0
 
 
+def test_quality_rejects_junk_that_passes_the_rules(spark):
+    rng = random.Random(9)
+    prose, junk = [f"word{i}" for i in range(20)], [f"junk{i}" for i in range(40)]
+    rows = [(i, " ".join(rng.choices(prose if i < 200 else junk, k=100))) for i in range(212)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = quality.judge(docs, quality.log_ratios(docs, docs.where("doc_id < 100"))).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if r.kept} == set(range(200))
+
+
 def test_contamination_equals_brute_force(spark, docs, rows, nothing):
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     items = [(1, rows[0][1]), (12, " ".join(cut(rows[5][1])[2:14]).upper()), (3, "one TWO"), (4, None), (5, "!"),
