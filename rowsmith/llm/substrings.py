@@ -1,13 +1,12 @@
-"""Repeated passages by relative Lempel-Ziv parsing against indexed blocks.
+"""Repeated passages by exact matching of word runs against indexed blocks.
 
 The collection is dealt into blocks of bounded size.  Each block is indexed: the
 sorted hashes of all its runs of ``width`` words, each with the smallest document
-that holds it.  Every document is then factored against the indexes of all
-blocks, its own included: a factor starts at a word whose run of ``width`` words
-begins in an earlier document, and grows greedily while the run that starts at
-the next word does so too.  A factor may take its words from several earlier
-documents; checking each run that crosses such a boundary makes sure that no
-word is marked unless a whole run that covers it was seen before.
+that holds it.  Every run of every document is then looked up in the indexes of
+all blocks, its own included.  Runs that also occur in an earlier document are
+marked, and marked runs that overlap or touch become one span.  A span may take
+its words from several earlier documents, but no word is marked unless a whole
+run that covers it was seen before.
 
 To meet all indexes without pairing the blocks, the hash space is cut into
 ranges.  A block sends the slice of its index in each range, compressed; a range
