@@ -59,17 +59,17 @@ def tokenizer_json(path: str | None = None) -> str:
 class Encoder:
     """Encodes whole texts to token ids as little-endian unsigned 32-bit integers.
 
-    The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``
-    with special tokens read as ordinary text.  Byte-level BPE encodes each piece
-    of a text on its own, so pieces seen before are looked up: most of a text
-    then costs a dictionary access per word.
+    The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``.
+    Byte-level BPE encodes each piece of a text on its own, so pieces seen before
+    are looked up: most of a text then costs a dictionary access per word.  Texts
+    that hold an added token, such as an end-of-text mark, are encoded whole.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
@@ -97,7 +97,7 @@ class Encoder:
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if UNUSUAL.search(text):
+        if UNUSUAL.search(text) or any(token in text for token in self.added):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if ADJACENT_BLANKS.search(text):
             return self._encode_chunk(text)

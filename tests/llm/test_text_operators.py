@@ -16,7 +16,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from rowsmith.llm import (
@@ -59,13 +59,13 @@ def by_id(df) -> dict:
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.text(alphabet=st.sampled_from("ab'sZ é19 .,\n\t ß中<|>!"), max_size=40))
+@given(st.lists(st.sampled_from([*"ab'sZ é19 .,\n\t ß中<|>!", "<|endoftext|>"]), max_size=40).map("".join))
+@example("end <|endoftext|> start")
 def test_encoder_equals_the_tokenizer(text):
     from tokenizers import Tokenizer
 
     encode = tokens.encoder(tokens.tokenizer_json())
     whole = Tokenizer.from_str(tokens.tokenizer_json())
-    whole.encode_special_tokens = True
     assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
