@@ -137,9 +137,20 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int =
 
 
 def keep_one_of_each(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents without those that have a near-duplicate with a smaller id in their group."""
-    leaders = near_duplicates(docs, width, distance).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(leaders.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near-duplicates: one with the smallest ``doc_id``.
+
+    Rows are told apart by a key of their own, so of rows that repeat an id or are
+    equal one stays, and rows without id take part; they stay only where no row of
+    their group has an id.
+    """
+    key = "__row_key"
+    # The checkpoint keeps the keys the same wherever the rows are read again.
+    rows = cut_lineage(docs.withColumn(key, F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), width, distance).select(
+        F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key))
+    leaders = rows.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(first.alias("first"))
+    return rows.join(leaders.select(f"first.{key}"), key, "left_semi").select(docs.columns)
 
 
 def near_duplicate_job(spark: SparkSession, tables_dir: str) -> DataFrame:

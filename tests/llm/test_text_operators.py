@@ -122,6 +122,14 @@ def test_near_duplicates_equal_brute_force(docs, rows, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_with_missing_and_repeated_ids(spark):
+    rng = random.Random(4)
+    a, b, c, d, e = (" ".join(f"word{rng.randrange(500)}" for _ in range(60)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (3, c), (3, c), (None, c), (8, c), (5, d), (5, e)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, a), (None, b), (3, c), (5, d), (5, e)])
+
+
 def test_anchors_cover_all_close_halves():
     rng = np.random.default_rng(0)
     half = rng.integers(0, 2 ** 32, 300, dtype=np.uint32)
