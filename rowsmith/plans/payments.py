@@ -19,6 +19,7 @@ from rowsmith.functions.dates import month_start
 from rowsmith.operators.ordered import fill_down, running_totals
 from rowsmith.session import read_table, target_dir
 from rowsmith.sources.tables import overwrite_table, recreate_and_load
+from rowsmith.sources.workbooks import read_typed_workbooks
 
 COLUMNS = ("loan_id", "payment_no", "month", "payment", "principal", "interest", "balance")
 AMOUNTS = ("payment", "principal", "interest", "balance")
@@ -36,6 +37,12 @@ def read_schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "payment_schedules").select(*COLUMNS)
 
 
+def load_schedule_workbooks(spark: SparkSession, folder: str, target: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Load the schedules in a folder of workbooks into a table with declared column types."""
+    schema = StructType(CUMULATIVE_SCHEMA.fields[:len(COLUMNS)])
+    return recreate_and_load(read_typed_workbooks(spark, folder, schema, pattern=pattern), target, schema)
+
+
 def distinct_rows(schedules: DataFrame) -> DataFrame:
     return schedules.dropDuplicates()
 

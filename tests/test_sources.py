@@ -16,7 +16,9 @@ from rowsmith.sources.jdbc import read_jdbc_query, write_jdbc
 from rowsmith.sources.tables import (
     append_conformed, merge_by_key, overwrite_partitions, recreate_and_load, scan_table,
 )
-from rowsmith.sources.workbooks import column_index, read_workbooks
+from rowsmith.sources.workbooks import (
+    SharedStrings, column_index, date_text, read_typed_workbooks, read_workbooks, shows_date, wanted_rows,
+)
 
 
 def test_csv_round_trip_keeps_text(spark, scratch_dir):
@@ -42,18 +44,20 @@ def test_typed_csv_read(spark, scratch_dir):
         C.read_csv_typed(spark, os.path.join(scratch_dir, "missing.csv"), B.BOOKING_SCHEMA).collect()
 
 
-def _xlsx(rows_xml: str, shared: list[str] | None = None) -> bytes:
+def _xlsx(rows_xml: str, shared: list[str] | None = None, styles: str = "", settings: str = "") -> bytes:
     """A tiny hand-built workbook; cells may use shared or inline strings."""
     ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     parts = {
-        "xl/workbook.xml": f'<workbook xmlns="{ns}" xmlns:r="{rel}"><sheets>'
+        "xl/workbook.xml": f'<workbook xmlns="{ns}" xmlns:r="{rel}">{settings}<sheets>'
                            f'<sheet name="Journal" sheetId="1" r:id="rId7"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels":
             '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
             '<Relationship Id="rId7" Type="x" Target="worksheets/sheetA.xml"/></Relationships>',
         "xl/worksheets/sheetA.xml": f'<worksheet xmlns="{ns}"><sheetData>{rows_xml}</sheetData></worksheet>',
     }
+    if styles:
+        parts["xl/styles.xml"] = f'<styleSheet xmlns="{ns}">{styles}</styleSheet>'
     if shared is not None:
         items = "".join(f"<si><t>{s}</t></si>" for s in shared)
         parts["xl/sharedStrings.xml"] = f'<sst xmlns="{ns}">{items}</sst>'
@@ -82,6 +86,63 @@ def test_workbooks_read_sparse_shared_and_inline_cells(spark, scratch_dir):
     assert column_index("A") == 0 and column_index("Z") == 25 and column_index("AB") == 27
 
 
+STYLES = ('<numFmts><numFmt numFmtId="164" formatCode="dd\\-mmm\\-yy"/>'
+          '<numFmt numFmtId="165" formatCode="0.00&quot; days&quot;"/></numFmts>'
+          '<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>'
+          '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>')
+
+
+def test_typed_cells_keep_dates_apart_from_numbers(spark, scratch_dir):
+    from pyspark.sql.types import StructType
+
+    header = "".join(f'<c r="{c}1" t="inlineStr"><is><t>{n}</t></is></c>' for c, n in zip("ABCDE", ["no", "day", "at", "ok", "x"]))
+    rows = [
+        '<c r="A2"><v>7</v></c><c r="B2" s="1"><v>45352</v></c><c r="C2" s="2"><v>45352.75</v></c>'
+        '<c r="D2" t="b"><v>1</v></c><c r="E2"><v>0.10000000149011612</v></c>',
+        '<c r="A3"><v>7.0</v></c><c r="B3" t="str"><v>03-01-2024 00:00:00</v></c><c r="D3" t="e"><v>#N/A</v></c>'
+        '<c r="E3" t="str"><v>-Infinity</v></c>',
+        '<c r="A4"><v>7.5</v></c><c r="B4" s="3"><v>45352</v></c><c r="C4" t="d"><v>2024-03-01T18:00:00</v></c>',
+    ]
+    xml = f'<row r="1">{header}</row>' + "".join(f'<row r="{i}">{r}</row>' for i, r in enumerate(rows, 2))
+    os.makedirs(os.path.join(scratch_dir, "typed"))
+    with open(os.path.join(scratch_dir, "typed", "t.xlsx"), "wb") as fh:
+        fh.write(_xlsx(xml, styles=STYLES))
+    schema = StructType.fromDDL("no int, day date, at timestamp, ok boolean, x float, absent string")
+    got = {r.row_index: r for r in read_typed_workbooks(spark, os.path.join(scratch_dir, "typed"), schema).selectExpr(
+        "row_index", "no", "string(day)", "string(at)", "ok", "double(x)", "absent").collect()}
+    assert tuple(got[2])[1:] == (7, "2024-03-01", "2024-03-01 18:00:00", True, 0.10000000149011612, None)
+    assert tuple(got[3])[1:] == (7, "2024-03-01", None, None, -math.inf, None)
+    # A day number in a plain number format is no date, and 7.5 is no whole number.
+    assert tuple(got[4])[1:] == (None, None, "2024-03-01 18:00:00", None, None, None)
+
+
+def test_day_numbers_and_formats():
+    assert [date_text(n) for n in ("1", "59", "61", "45352.5", "1e9")] == [
+        "1900-01-01", "1900-02-28", "1900-03-01", "2024-03-01 12:00:00", "1e9"]
+    assert date_text("0", from_1904=True) == "1904-01-01" and date_text("43890", from_1904=True) == "2024-03-01"
+    dates = ["m/d/yy", "[$-409]h:mm AM/PM;@", "yyyy\\-mm\\-dd"]
+    numbers = ["General", "0.00E+00", '0" days"', "[Red]#,##0", "[h]:mm:ss", "_-* #,##0_-", "\\d0"]
+    assert all(map(shows_date, dates)) and not any(map(shows_date, numbers))
+
+
+def test_a_long_sheet_is_read_row_by_row_and_its_strings_leave_memory():
+    import tracemalloc
+
+    n = 60_000
+    xml = '<row r="1"><c r="A1" t="s"><v>0</v></c></row>' + "".join(
+        f'<row r="{i}"><c r="A{i}" t="s"><v>{i - 1}</v></c></row>' for i in range(2, n + 2))
+    book = io.BytesIO(_xlsx(xml, ["name", *(f"text {i} " + "x" * 300 for i in range(n))], settings='<workbookPr date1904="1"/>'))
+    strings = SharedStrings(zipfile.ZipFile(book), in_memory=1 << 16)
+    assert strings.get(5) == "text 4 " + "x" * 300 and strings.file._rolled
+    del xml, strings
+    tracemalloc.start()
+    total = sum(len(value) for _, value in wanted_rows(book, ["name"]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The sheet and its strings take well over 100 MB as objects.
+    assert total > 300 * n and peak < 90 << 20
+
+
 def test_jdbc_query_runs_in_database_and_slices_agree(spark):
     url = "jdbc:derby:memory:rowsmith_test;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
