@@ -26,7 +26,8 @@ from rowsmith.functions.dates import month_start, parse_dates
 from rowsmith.operators.graph import bipartite_components
 from rowsmith.operators.ordered import assign_surrogate_keys
 from rowsmith.session import fresh_run_dir, read_table, target_dir
-from rowsmith.sources.tables import append_conformed, overwrite_partitions, overwrite_table, table_exists
+from rowsmith.sources.tables import append_conformed, overwrite_table, table_exists
+from rowsmith.sources.versions import latest, read_parts, replace_parts
 
 # Rouble exchange rates by exact currency code.
 RATES_TO_RUB = (("USD", 107), ("EUR", 111), ("GBP", 150))
@@ -88,20 +89,14 @@ def mart_rows(bookings: DataFrame, guests: DataFrame, hotels: DataFrame, rates:
                          "hotel_name", "hotel_location")
 
 
-def next_id(spark: SparkSession, target: str, exclude_batch: str | None = None) -> int:
-    """One more than the largest stored id (1 for a new table)."""
-    if not table_exists(spark, target):
-        return 1
-    stored = spark.read.parquet(target)
-    if exclude_batch is not None and "batch_id" in stored.columns:
-        stored = stored.where(F.col("batch_id") != F.lit(exclude_batch))
-    top = stored.agg(F.max("id")).first()[0]
-    return 1 if top is None else int(top) + 1
+def _after(stored: DataFrame) -> int:
+    """One more than the largest stored id, 1 if there is none."""
+    return (stored.agg(F.max("id")).first()[0] or 0) + 1
 
 
 def load_mart(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
     """Create the mart if missing and append rows conformed to its columns."""
-    start = next_id(spark, target)
+    start = _after(spark.read.parquet(target)) if table_exists(spark, target) else 1
     with_ids = assign_surrogate_keys(rows, "id", start)
     append_conformed(with_ids, target, MART_SCHEMA)
     return spark.read.parquet(target)
@@ -110,14 +105,16 @@ def load_mart(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
 def load_batch(spark: SparkSession, rows: DataFrame, target: str, batch_id: str) -> DataFrame:
     """Load mart rows as a named batch; reloading a batch replaces it.
 
-    The table is partitioned by ``batch_id`` and each load overwrites only
-    its own partition, so a rerun of an interrupted load converges to the
-    same table.  Ids continue after the rows of the other batches.
+    Each batch is a part of the table.  A reader sees the old batch until the new one
+    is there whole, also when a load stops midway.  Ids continue after the rows of
+    the other batches.
     """
-    start = next_id(spark, target, exclude_batch=batch_id)
+    stored = latest(spark, target)
+    others = set(stored.parts) - {batch_id} if stored else ()
+    start = _after(read_parts(spark, target, others)) if others else 1
     with_ids = assign_surrogate_keys(rows, "id", start).withColumn("batch_id", F.lit(batch_id))
-    overwrite_partitions(with_ids.select("id", *MART_COLUMNS[1:], "batch_id"), target, ["batch_id"])
-    return spark.read.parquet(target)
+    replace_parts(with_ids.select("id", *MART_COLUMNS[1:], "batch_id"), target, "batch_id", [batch_id])
+    return read_parts(spark, target)
 
 
 def reject_reasons(bookings: DataFrame, guests: DataFrame, hotels: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from rowsmith.functions.text import format_message
 from rowsmith.functions.payloads import is_json_object, number_at, parse_payload
 from rowsmith.session import read_table, target_dir
 from rowsmith.sources.tables import overwrite_table
+from rowsmith.sources.versions import compact
 
 # Provider -> (JSON path of the temperature, unit).
 PROVIDERS = {"aurora": ("$.main.temp", "K"), "borealis": ("$.fact.temp", "C")}
@@ -56,6 +57,14 @@ def classify(payloads: DataFrame) -> DataFrame:
                     classify_threshold("celsius_dec", WARM_ABOVE, "warm", "cold").alias("label"))
 
 
+def compact_readings(spark: SparkSession, store: str, rows_per_file: int = 1_000_000) -> None:
+    """Merge the small files that many loads of classified readings leave in their store.
+
+    Readers are not disturbed, and a run that stops midway leaves the store as it was.
+    """
+    compact(spark, store, rows_per_file)
+
+
 def dedupe_deliveries(payloads: DataFrame) -> DataFrame:
     """One row per reading (equal provider, city, observed_at, payload), keeping
     the earliest delivery (ties: smallest reading_id) and counting copies."""

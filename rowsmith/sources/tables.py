@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowsmith.session import cut_lineage
+from rowsmith.sources.versions import append_rows, latest, read_parts
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -122,25 +125,19 @@ def merge_by_key(updates: DataFrame, path: str, key: Sequence[str],
 
     Of several incoming rows with one key, one is kept.
 
-    The table is partitioned by a hash bucket of the key.  Only the buckets
-    touched by ``updates`` are read, merged and rewritten (dynamic partition
-    overwrite), so a merge costs the touched buckets, not the whole table.
-    Running the same merge twice changes nothing.
+    Each hash bucket of the key is a part of the table.  Only the buckets of incoming
+    keys are read, and only new rows are written, so a merge costs little more than
+    what it brings.  Running the same merge twice changes nothing.
     """
     spark = updates.sparkSession
     key = list(key)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-    incoming = updates.dropDuplicates(key).withColumn(bucket_col, bucket)
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = incoming.select(bucket_col).distinct()
-        current = stored.join(touched, bucket_col, "left_semi")
-        new_rows = incoming.join(stored.select(*key), key, "left_anti")
-        merged = current.unionByName(new_rows.select(*current.columns))
-        # The rewritten buckets are read from the same folder: cut lineage first.
-        from rowsmith.session import cut_lineage
-        merged = cut_lineage(merged)
-    else:
-        merged = incoming
-    overwrite_partitions(merged, path, [bucket_col])
-    return spark.read.parquet(path).drop(bucket_col)
+    # Kept, so that the row chosen for a key is the same wherever it is read.
+    new = cut_lineage(updates.dropDuplicates(key).withColumn(bucket_col, bucket))
+    if latest(spark, path) is not None:
+        touched = [r[0] for r in new.select(bucket_col).distinct().collect()]
+        new = new.join(read_parts(spark, path, touched).select(*key), key, "left_anti").select(*new.columns)
+        if new.isEmpty():
+            return read_parts(spark, path).drop(bucket_col)
+    append_rows(new, path, bucket_col)
+    return read_parts(spark, path).drop(bucket_col)

@@ -88,6 +88,12 @@ def test_guest_history_survives_repeats_and_a_stopped_load(spark, scratch_dir):
     assert shown() == expected
     G.apply_load(spark, two, second, scratch_dir)
     assert shown() == expected
+    # A load without guests ends all versions; guests that come back begin new ones.
+    third, fourth = day("2025-03-01"), day("2025-04-01")
+    G.apply_load(spark, two.limit(0), third, scratch_dir)
+    assert shown() == [(1, first, third), (2, first, second), (3, second, third)]
+    G.apply_load(spark, one, fourth, scratch_dir)
+    assert shown() == [(1, first, third), (1, fourth, None), (2, first, second), (2, fourth, None), (3, second, third)]
 
 
 def test_sample_does_not_depend_on_the_files(spark):

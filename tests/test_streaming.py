@@ -13,6 +13,7 @@ from rowsmith.plans import movies as M
 from rowsmith.plans import tickets as T
 from rowsmith.plans import weather as W
 from rowsmith.session import read_table
+from rowsmith.sources.versions import read_parts
 from rowsmith.streaming import jobs as S
 
 
@@ -125,7 +126,7 @@ def test_booking_mart_stream(spark, small_dir, scratch_dir):
     S.booking_mart_stream(spark, landing, guests, hotels, target, ckpt)
     land(parts[1], landing, "c1")
     S.booking_mart_stream(spark, landing, guests, hotels, target, ckpt)
-    got = spark.read.parquet(target)
+    got = read_parts(spark, target)
     assert got.select("id").distinct().count() == got.count()
     same(got.select(*B.MART_COLUMNS[1:]), B.mart_rows(bookings, guests, hotels, B.rates_table(spark)))
 
