@@ -50,6 +50,14 @@ def tracked_rows(log: DataFrame) -> DataFrame:
     return log.where(field_matches(F.col("fieldname"), TRACKED_FIELDS))
 
 
+def ticket_instants(log: DataFrame, *extra_keys: str) -> DataFrame:
+    """One row per ticket and instant with a tracked row: the values written then, and whether a group row is there."""
+    return pivot_change_log(
+        log, "objectid", "restime", "fieldname", "fieldvalue",
+        values={"status_value": STATUS_FIELD, "group_value": GROUP_FIELD},
+        flags={"assigned": GROUP_FIELD}, extra_keys=extra_keys)
+
+
 def timeline_frame(log: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """The state timeline with exact integer times kept for later sums.
 
@@ -61,11 +69,7 @@ def timeline_frame(log: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFra
         "bucket", F.floor(F.col("restime") / F.lit(bucket_seconds)).cast("long"))
     # One exchange on (objectid, bucket): the pivot and every window below
     # are clustered on a superset of these keys and reuse it.
-    rows = rows.repartition("objectid", "bucket")
-    instants = pivot_change_log(
-        rows, "objectid", "restime", "fieldname", "fieldvalue",
-        values={"status_value": STATUS_FIELD, "group_value": GROUP_FIELD},
-        flags={"assigned": GROUP_FIELD}, extra_keys=["bucket"])
+    instants = ticket_instants(rows.repartition("objectid", "bucket"), "bucket")
     scanned = ordered_scan(
         instants, ["objectid"], "restime", "bucket",
         carry=["status_value", "group_value"], carry_before=["status_value", "group_value"],

@@ -62,11 +62,6 @@ def recompute_touched(
     _dynamic_overwrite(compute(history), target_path, [key_col])
 
 
-def hash_bucket(cols: list[str], buckets: int) -> F.Column:
-    """Stable routing key: ``pmod(xxhash64(cols), buckets)``."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
-
-
 def run_until_caught_up(query) -> None:
     """Wait for an ``availableNow`` query to process everything and stop."""
     query.awaitTermination()

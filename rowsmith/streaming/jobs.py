@@ -16,7 +16,8 @@ from rowsmith.plans import bookings as B
 from rowsmith.plans import movies as M
 from rowsmith.plans import tickets as T
 from rowsmith.plans import weather as W
-from rowsmith.streaming.incremental import hash_bucket, recompute_touched, run_until_caught_up
+from rowsmith.streaming.incremental import recompute_touched, run_until_caught_up
+from rowsmith.streaming.timeline import BUCKETS, apply_changes
 
 # Default routing buckets of the incremental targets; raise with the data
 # volume so that one bucket rewrite stays a small share of the table.
@@ -97,48 +98,17 @@ def _log_schema():
                        StructField("fieldname", StringType()), StructField("fieldvalue", StringType())])
 
 
-def _timeline_for(history: DataFrame, buckets: int) -> DataFrame:
-    return T.status_timeline(history.drop("ticket_bucket")).withColumn(
-        "ticket_bucket", hash_bucket(["ticket_id"], buckets))
+def ticket_timeline_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                           max_files: int | None = None, available_now: bool = True, buckets: int = BUCKETS):
+    """Keep the ticket timeline and the time in each status current, late rows included.
 
-
-def _time_in_status_for(history: DataFrame, buckets: int) -> DataFrame:
-    frame = T.timeline_frame(history.drop("ticket_bucket"))
-    seconds = F.col("next_restime") - F.col("restime")
-    return frame.groupBy("ticket_id", "status").agg(
-        (F.sum(seconds) / F.lit(3600.0)).alias("total_hours")).withColumn(
-        "ticket_bucket", hash_bucket(["ticket_id"], buckets))
-
-
-def _ticket_stream(spark, landing, max_files, buckets):
-    return _source(spark, landing, _log_schema(), max_files).withColumn(
-        "ticket_bucket", hash_bucket(["objectid"], buckets))
-
-
-def status_timeline_stream(spark: SparkSession, landing: str, target: str, history: str,
-                           checkpoint: str, max_files: int | None = None, available_now: bool = True,
-                           buckets: int = ROUTE_BUCKETS):
-    """Timeline table upserted per touched ticket bucket; late rows rewrite
-    their ticket's neighbouring rows instead of duplicating them.  Keep
-    ``buckets`` fixed for the life of a checkpoint."""
-    def batch(df: DataFrame, batch_id: int) -> None:
-        recompute_touched(df, batch_id, history, target, "ticket_bucket",
-                          lambda h: _timeline_for(h, buckets))
-
-    return _start(_ticket_stream(spark, landing, max_files, buckets).writeStream.foreachBatch(batch),
-                  checkpoint, available_now)
-
-
-def time_in_status_stream(spark: SparkSession, landing: str, target: str, history: str,
-                          checkpoint: str, max_files: int | None = None, available_now: bool = True,
-                          buckets: int = ROUTE_BUCKETS):
-    """Time-in-status report merged per touched ticket bucket; pairs that a
-    late row makes disappear are removed with their bucket's rewrite."""
+    ``timeline.current_timeline`` and ``timeline.current_time_in_status`` read them from
+    ``target``.  Keep ``buckets`` fixed for the life of a target.
+    """
     def batch(df: DataFrame, batch_id: int) -> None:
-        recompute_touched(df, batch_id, history, target, "ticket_bucket",
-                          lambda h: _time_in_status_for(h, buckets))
+        apply_changes(df, target, buckets)
 
-    return _start(_ticket_stream(spark, landing, max_files, buckets).writeStream.foreachBatch(batch),
+    return _start(_source(spark, landing, _log_schema(), max_files).writeStream.foreachBatch(batch),
                   checkpoint, available_now)
 
 

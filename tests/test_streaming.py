@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import random
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,8 +15,9 @@ from rowsmith.plans import movies as M
 from rowsmith.plans import tickets as T
 from rowsmith.plans import weather as W
 from rowsmith.session import read_table
-from rowsmith.sources.versions import read_parts
+from rowsmith.sources.versions import latest, read_parts
 from rowsmith.streaming import jobs as S
+from rowsmith.streaming import timeline as K
 
 
 def land(df: DataFrame, folder: str, name: str) -> None:
@@ -42,28 +45,73 @@ def _split(df: DataFrame, parts: int):
 
 def test_timeline_stream_restart_equals_batch(spark, small_dir, scratch_dir):
     log = read_table(spark, small_dir, "ticket_log")
-    landing, target, history, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "out", "hist", "ckpt"))
+    landing, target, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "out", "ckpt"))
     parts = _split(log, 3)
     land(parts[0], landing, "c0")
-    S.status_timeline_stream(spark, landing, target, history, ckpt, max_files=1)
+    S.ticket_timeline_stream(spark, landing, target, ckpt, max_files=1)
     for k in (1, 2):
         land(parts[k], landing, f"c{k}")
-    S.status_timeline_stream(spark, landing, target, history, ckpt, max_files=1)
-    S.status_timeline_stream(spark, landing, target, history, ckpt, max_files=1)  # nothing new
-    got = spark.read.parquet(target).select(*T.TIMELINE_COLUMNS)
-    same(got, T.status_timeline(log))
-
-
-def test_time_in_status_stream_drops_stale_pairs(spark, scratch_dir):
-    schema = "objectid bigint, restime bigint, fieldname string, fieldvalue string"
-    landing, target, history, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "out", "hist", "ckpt"))
-    land(spark.createDataFrame([(1, 100, "status", "a"), (1, 200, "status", "b")], schema), landing, "c0")
-    S.time_in_status_stream(spark, landing, target, history, ckpt)
-    # A late row at t=100 with a greater value replaces status 'a' at that instant.
-    land(spark.createDataFrame([(1, 100, "status", "z"), (1, 150, "status", "b")], schema), landing, "c1")
-    S.time_in_status_stream(spark, landing, target, history, ckpt)
-    got = {(r.status, r.total_hours) for r in spark.read.parquet(target).collect()}
-    assert got == {("z", 50 / 3600), ("b", 50 / 3600)}
+    S.ticket_timeline_stream(spark, landing, target, ckpt, max_files=1)
+    S.ticket_timeline_stream(spark, landing, target, ckpt, max_files=1)  # nothing new
+    same(K.current_timeline(spark, target), T.status_timeline(log))
+    same(K.current_time_in_status(spark, target), T.time_in_status(T.timeline_frame(log)))
+
+
+LOG_SCHEMA = "objectid bigint, restime bigint, fieldname string, fieldvalue string"
+
+
+def test_changes_in_any_order_give_the_timeline_of_all(spark, scratch_dir):
+    """Log rows made up for the test: few tickets and days, so that most rows are late for some day."""
+    rng = random.Random(7)
+    rows = [(rng.randint(1, 4), rng.randint(-3, 45) * 86_400 + rng.choice([0, 5, 70_000]),
+             rng.choice(["status", "Status", "GNAME2", "note"]), rng.choice(["a", "b", "", None])) for _ in range(90)]
+    frame = lambda r: spark.createDataFrame(r, LOG_SCHEMA)
+    for start in range(0, 90, 18):
+        K.apply_changes(frame(rows[start:start + 18]), scratch_dir, buckets=3)
+        K.apply_changes(frame(rows[start:start + 18]), scratch_dir, buckets=3)
+        log = frame(rows[:start + 18])
+        same(K.current_timeline(spark, scratch_dir), T.status_timeline(log))
+        same(K.current_time_in_status(spark, scratch_dir), T.time_in_status(T.timeline_frame(log)))
+
+
+def test_a_batch_stopped_between_its_tables_is_made_good(spark, scratch_dir, monkeypatch):
+    # log rows made up for the test; the second batch changes what later days take over
+    first = [(1, 10, "status", "a"), (1, 200_000, "GNAME2", "g"), (1, 400_000, "status", "b")]
+    late = [(1, 100_000, "status", "z")]
+    K.apply_changes(spark.createDataFrame(first, LOG_SCHEMA), scratch_dir)
+    replace = K.replace_parts
+
+    def stops(rows, table, *rest):
+        if table.endswith("/days"):
+            raise RuntimeError("stopped")
+        replace(rows, table, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(K, "replace_parts", stops)
+        K.apply_changes(spark.createDataFrame(late, LOG_SCHEMA), scratch_dir)
+    K.apply_changes(spark.createDataFrame(late, LOG_SCHEMA), scratch_dir)
+    log = spark.createDataFrame(first + late, LOG_SCHEMA)
+    same(K.current_timeline(spark, scratch_dir), T.status_timeline(log))
+    same(K.current_time_in_status(spark, scratch_dir), T.time_in_status(T.timeline_frame(log)))
+
+
+def test_a_batch_for_one_ticket_leaves_the_files_of_others(spark, small_dir, scratch_dir):
+    log = read_table(spark, small_dir, "ticket_log")
+    K.apply_changes(log, scratch_dir)
+    ticket = log.agg(F.max("objectid")).first()[0]
+    more = [(ticket, log.agg(F.max("restime")).first()[0] + 50, "status", "made up for the test")]
+    before = {table: latest(spark, f"{scratch_dir}/{table}").parts for table in ("timeline", "days")}
+    bucket = spark.createDataFrame([(ticket,)], "ticket_id long").select(K._bucket(K.BUCKETS)).first()[0]
+    # Files of other buckets are made unreadable: the batch must not need them.
+    for file in glob.glob(f"{scratch_dir}/timeline/rows/load=*/part=*/*.parquet"):
+        if file.split("part=")[1].split("-")[0] != str(bucket):
+            with open(file, "wb") as damaged:
+                damaged.write(b"made unreadable for the test")
+    K.apply_changes(spark.createDataFrame(more, LOG_SCHEMA), scratch_dir)
+    for table, parts in before.items():
+        now = latest(spark, f"{scratch_dir}/{table}").parts
+        changed = {p for p in now if now[p] != parts.get(p)}
+        assert changed and {p.split("-")[0] for p in changed} == {str(bucket)} and len(now) >= len(parts)
 
 
 def test_hourly_changes_stream_counts_late_rows(spark, small_dir, scratch_dir):
