@@ -27,16 +27,24 @@ TOKEN_WORDS = 5
 SIMILARITY = 0.8
 SKETCH = 1 << 16
 TINY = 1e-9
+COUNTS = ("n_lines", "n_removed")
+KEY = "__row_key"
 
 
 def _hashed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("h", F.transform(sql_words(F.col("line")), lambda w: F.xxhash64(w))).drop("line")
 
 
+def row_key() -> Column:
+    """What tells documents apart, missing and repeated ids included.  Rows equal in id and text are one document."""
+    return F.xxhash64("doc_id", "text")
+
+
 def split_lines(docs: DataFrame) -> DataFrame:
-    """Rows ``(doc_id, line_no, line)``, ``line_no`` from 0; rows without id are left out."""
-    return docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+    """Rows ``(place, line)``; the place orders lines by document, then position.  Documents without id come last."""
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("id")
+    return docs.select(order, row_key().alias("row"), F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")).select(
+        F.struct("id", "row", "line_no").alias("place"), "line")
 
 
 def token_classes(docs: DataFrame) -> list[int]:
@@ -76,80 +84,79 @@ def _similar(similarity: float) -> Column:
 
 
 def _matched(met: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
-    """The sets that are similar to an earlier one, among lines ``met`` at common prefix tokens.
+    """The sets that are similar to an earlier one, among those ``met`` at common prefix tokens.
 
-    Each line is first compared with the earliest line at each of its tokens.
-    That settles most copies at one comparison each.  Only lines that are left,
+    Each set is first compared with the earliest one at each of its tokens.
+    That settles most copies at one comparison each.  Only sets that are left,
     at tokens which more than these two hold, are compared with the others there.
     """
-    place = ["doc_id", "line_no"]
-    earlier = F.struct("b.doc_id", "b.line_no") < F.struct("a.doc_id", "a.line_no")
-    earliest = met.groupBy("token").agg(F.min(F.struct(*place)).alias("first"))
-    pairs = met.join(earliest, "token").where(F.struct(*place) != F.col("first")).select(
-        *place, "set", "first").distinct()
-    known = pairs.join(full, place).alias("a").join(
-        full.alias("b"), F.col("a.first") == F.struct("b.doc_id", "b.line_no")).where(_similar(similarity))
+    earliest = met.groupBy("token").agg(F.min(F.struct("place", "set"))["set"].alias("first"))
+    pairs = met.join(earliest, "token").where(F.col("set") != F.col("first")).select("set", "first").distinct()
+    known = pairs.join(full, "set").alias("a").join(
+        full.alias("b"), F.col("a.first") == F.col("b.set")).where(_similar(similarity))
     known = cut_lineage(known.select(F.col("a.set").alias("similar")).distinct())
     rest = met.where(F.col("count") > 2).join(known, F.col("set") == F.col("similar"), "left_anti")
     others = met.join(rest.select("token").distinct(), "token", "left_semi")
-    # The place of a common token bounds how many more there can be.
-    after = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    # The rank of a common token bounds how many more there can be.
+    after = F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank"))
     possible = after >= similarity / (1 + similarity) * (F.col("a.n") + F.col("b.n")) - TINY
-    found = rest.join(full.drop("n"), place).alias("a").join(
-        others.join(full.drop("n"), place).alias("b"),
-        (F.col("a.token") == F.col("b.token")) & earlier & possible & _similar(similarity), "left_semi")
+    found = rest.join(full.drop("n"), "set").alias("a").join(
+        others.join(full.drop("n"), "set").alias("b"),
+        (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place")) & possible
+        & _similar(similarity), "left_semi")
     return cut_lineage(known.unionByName(found.select(F.col("a.set").alias("similar"))).distinct())
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Rows ``(doc_id, line_no)`` of all lines that match an earlier line."""
+    """The ``place`` of every line that matches an earlier line."""
     classes = token_classes(docs)
     size = F.size("tokens")
     prefix = F.slice("tokens", F.lit(1), (size - F.ceil(similarity * size - TINY) + 1).cast("int"))
     # The condition comes after the checkpoint: before it, the optimizer would compute the tokens once more for it.
     lines = cut_lineage(_tokens(split_lines(docs), classes).select(
-        "doc_id", "line_no", size.alias("n"), F.xxhash64("tokens").alias("set"), prefix.alias("prefix")
-    )).where(F.col("n") > 0)
-    sets = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line_no", "n", "prefix")).alias("first"))
-    posted = sets.select("set", "first.*").select(
-        "set", "doc_id", "line_no", "n", F.posexplode("prefix").alias("place", "token"))
-    common = posted.groupBy("token").count().where(F.col("count") > 1)
-    met = cut_lineage(posted.join(common, "token"))
-    chosen = met.select("doc_id", "line_no").distinct()
-    held = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
-    full = cut_lineage(_tokens(split_lines(held).join(chosen, ["doc_id", "line_no"]), classes).select(
-        "doc_id", "line_no", size.alias("n"), "tokens"))
+        "place", size.alias("n"), F.xxhash64("tokens").alias("set"), prefix.alias("prefix"))).where(F.col("n") > 0)
+    sets = cut_lineage(lines.groupBy("set").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("count")))
+    # Most tokens stand in one set only.  They are told by two numbers each, all on one shuffle.
+    prefixes = lines.select("set", "n", "prefix").dropDuplicates(["set"])
+    posted = prefixes.select("set", "n", F.posexplode("prefix").alias("rank", "token")).repartition("token")
+    common = posted.groupBy("token").agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
+    met = cut_lineage(posted.join(common, "token").join(sets.select("set", F.col("first").alias("place")), "set"))
+    chosen = cut_lineage(met.select("set", "place").distinct())
+    held = docs.join(chosen.select(F.col("place.row").alias("held")).distinct(), row_key() == F.col("held"), "left_semi")
+    full = cut_lineage(_tokens(split_lines(held).join(chosen, "place"), classes).select("set", size.alias("n"), "tokens"))
     matched = _matched(met, full, similarity)
-    again = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line_no")).alias("first"),
-                                     F.count(F.lit(1)).alias("count"))
-    verdicts = again.join(matched, F.col("set") == F.col("similar"), "left").select(
-        "set", "first", "count", F.col("similar").isNotNull().alias("matched")).where(
-        (F.col("count") > 1) | F.col("matched"))
-    return lines.select("doc_id", "line_no", "set").join(verdicts, "set").where(
-        F.col("matched") | (F.struct("doc_id", "line_no") != F.col("first"))).select("doc_id", "line_no")
+    verdicts = sets.join(matched, F.col("set") == F.col("similar"), "left").select(
+        "set", "first", F.col("similar").isNotNull().alias("matched"), "count").where((F.col("count") > 1) | F.col("matched"))
+    return lines.select("place", "set").join(verdicts, "set").where(
+        F.col("matched") | (F.col("place") != F.col("first"))).select("place")
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """All documents with their later matches removed from ``text``, and ``n_lines`` and ``n_removed``.
 
-    Blank lines stay.  NULL texts stay NULL and have no lines; rows without id
-    are neither changed nor compared.  Other columns are kept as they are.
+    Blank lines stay.  NULL texts stay NULL and have no lines.  Documents without id
+    come after all others, and those that share an id are ordered by a hash of their
+    text; rows equal in id and text are one document and stay alike.  Other columns
+    are kept as they are, but for columns named ``n_lines`` or ``n_removed``.
     """
-    removed = repeated_lines(docs, similarity).groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("removed", i))
-    return docs.join(removed.withColumnRenamed("doc_id", "with_removed"), F.col("doc_id") == F.col("with_removed"),
-                     "left").select(
-        *(F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-          if c == "text" else F.col(c) for c in docs.columns),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
+    removed = repeated_lines(docs, similarity).groupBy(F.col("place.row").alias("row")).agg(
+        F.collect_set("place.line_no").alias("numbers")).alias("removed")
+    numbers, lines = F.col("removed.numbers"), F.split("docs.text", "\n")
+    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(numbers, i)), "\n")
+    rows = docs.withColumn(KEY, row_key()).alias("docs").join(removed, F.col(f"docs.{KEY}") == F.col("removed.row"), "left")
+    return rows.select(
+        *(F.when(numbers.isNull(), F.col("docs.text")).otherwise(kept).alias("text") if c == "text" else F.col(f"docs.`{c}`")
+          for c in docs.columns if c not in COUNTS),
+        F.when(F.col("docs.text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+        F.coalesce(F.size(numbers), F.lit(0)).alias("n_removed"))
 
 
 def keep_first_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without repeated lines; those of which no word is left go."""
-    return without_repeated_lines(docs, similarity).where(
-        (F.col("n_removed") == 0) | (F.btrim(F.col("text"), F.lit(BLANKS)) != "")).select(docs.columns)
+    clashing = {c: f"__{c}" for c in docs.columns if c in COUNTS}
+    rows = without_repeated_lines(docs.withColumnsRenamed(clashing), similarity).where(
+        (F.col("n_removed") == 0) | (F.btrim(F.col("text"), F.lit(BLANKS)) != "")).drop(*COUNTS)
+    return rows.withColumnsRenamed({new: old for old, new in clashing.items()}).select(docs.columns)
 
 
 def line_job(spark: SparkSession, tables_dir: str) -> DataFrame:
