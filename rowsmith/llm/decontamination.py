@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.text import ascii_lower, documents, with_positions
+from rowsmith.llm.text import ascii_lower, documents, row_key, with_positions
 from rowsmith.session import cut_lineage, read_table
 
 SPAN = 10
@@ -57,36 +57,37 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``n_hit`` counts the words inside any shared window, ``items`` are the ids of
     the benchmark items they come from, sorted as strings.  NULL and empty texts
-    have no words; items without words match nothing.
+    have no words; items without words match nothing.  Rows without id, or with an id
+    that others have too, are documents of their own.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(row_key().alias("row"), F.col("text").cast("string"))
     items = cut_lineage(_hashed(benchmark.select("item_id", "text")))
     marks = _small(cut_lineage(fingerprints(items).select("value").distinct()))
-    suspects = cut_lineage(fingerprints(_hashed(texts)).join(marks, "value").select("doc_id").distinct())
-    found = _hits(_hashed(texts.join(suspects, "doc_id", "left_semi")), items, SPAN)
+    suspects = cut_lineage(fingerprints(_hashed(texts)).join(marks, "value").select("row").distinct())
+    found = _hits(_hashed(texts.join(_small(suspects), "row", "left_semi")), items, SPAN)
     lengths = [r[0] for r in items.where(F.size("h").between(1, SPAN - 1)).select(F.size("h")).distinct().collect()]
     for width in sorted(lengths):  # at most SPAN - 1 of them
         found = found.unionByName(_hits(_hashed(texts), items.where(F.size("h") == width), width))
-    hits = found.groupBy("doc_id", "i").agg(F.max("width").alias("width"), F.collect_set("item_id").alias("ids"))
-    by_doc = hits.groupBy("doc_id").agg(
+    hits = found.groupBy("row", "i").agg(F.max("width").alias("width"), F.collect_set("item_id").alias("ids"))
+    by_doc = hits.groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("i", "width"))).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("items"))
     covered = F.expr("""aggregate(spans, struct(1 AS next, 0L AS n), (a, s) -> struct(
         greatest(a.next, s.i + s.width) AS next,
         a.n + greatest(0, s.i + s.width - greatest(a.next, s.i)) AS n), a -> a.n)""")
-    return texts.select("doc_id", F.size(plain_words("text")).cast("long").alias("n_words")).join(
-        by_doc.select("doc_id", covered.alias("n_hit"), "items"), "doc_id", "left").select(
+    return docs.select(F.col("doc_id").cast("long"), row_key().alias("row"), F.size(plain_words("text")).cast("long").alias(
+        "n_words")).join(by_doc.select("row", covered.alias("n_hit"), "items"), "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.col("n_hit").isNotNull().alias("contaminated"))
 
 
 def _hits(hashed: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """Rows ``(doc_id, i, width, item_id)``: windows of ``width`` words that an item holds too."""
+    """Rows ``(row, i, width, item_id)``: windows of ``width`` words that an item holds too."""
     known = cut_lineage(_windows(items, width, _run(0, width)).select(
         "value", F.col("item_id").cast("string").alias("item_id")).distinct())
     return _windows(hashed, width, _run(0, width)).join(_small(known), "value").select(
-        "doc_id", "i", F.lit(width).alias("width"), "item_id")
+        "row", "i", F.lit(width).alias("width"), "item_id")
 
 
 def decontamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:

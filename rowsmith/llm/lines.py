@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.text import BLANKS, documents, sql_words, with_positions
+from rowsmith.llm.text import BLANKS, documents, row_key, sql_words, with_positions
 from rowsmith.session import cut_lineage
 
 TOKEN_WORDS = 5
@@ -35,11 +35,6 @@ def _hashed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("h", F.transform(sql_words(F.col("line")), lambda w: F.xxhash64(w))).drop("line")
 
 
-def row_key() -> Column:
-    """What tells documents apart, missing and repeated ids included.  Rows equal in id and text are one document."""
-    return F.xxhash64("doc_id", "text")
-
-
 def split_lines(docs: DataFrame) -> DataFrame:
     """Rows ``(place, line)``; the place orders lines by document, then position.  Documents without id come last."""
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("id")

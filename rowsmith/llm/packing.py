@@ -18,7 +18,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,14 +108,15 @@ def pack(docs: DataFrame, tokens: int = SEQUENCE_TOKENS, most_documents: int | N
     made = cut_lineage(pieces(docs, tokens, end_id, tokenizer))
     blocks = max(1, math.ceil(made.count() / BLOCK_PIECES))
 
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["doc_id", "piece"], kind="stable")
+    def run(block: pa.Table) -> pa.Table:
+        number = block["block"][0].as_py()
+        block = block.drop_columns(["block"]).sort_by([("doc_id", "ascending"), ("piece", "ascending")])
         sequence, offset = place(block["length"].to_numpy(), tokens, most_documents, cost, rule, weights)
-        return block.assign(sequence_id=(block["block"].to_numpy().astype(np.int64) << 32) + sequence,
-                            offset=offset).drop(columns="block")
+        return block.append_column("sequence_id", pa.array((number << 32) + sequence.astype(np.int64))).append_column(
+            "offset", pa.array(offset.astype(np.int64)))
 
     return made.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).cast(
-        "int")).groupBy("block").applyInPandas(
+        "int")).groupBy("block").applyInArrow(
         run, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 

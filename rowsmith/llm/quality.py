@@ -22,6 +22,7 @@ from rowsmith.llm.text import BLANKS, documents, sql_words, with_positions
 from rowsmith.session import read_table
 
 BUCKETS = 10_000
+TARGET_DOCUMENTS = 100_000
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -42,9 +43,14 @@ def _buckets(buckets: int) -> list[Column]:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """Logarithm of target over raw probability for each bucket, from all words and pairs of all documents."""
-    ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct().withColumn("trusted", F.lit(1))
-    places = with_positions(_hashes(docs.select("doc_id", "text").join(ids, "doc_id", "left")).select("trusted", "h"), "h")
+    """Logarithm of target over raw probability for each bucket, the latter from all words and pairs of all documents.
+
+    The target are up to ``TARGET_DOCUMENTS`` trusted documents, chosen by a hash of their
+    id, so that the ids always fit in a broadcast and no text is shuffled.
+    """
+    ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct().orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS).withColumn("trusted", F.lit(1))
+    places = with_positions(_hashes(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")).select("trusted", "h"), "h")
     counted = places.select("trusted", F.explode(F.array(_buckets(buckets))).alias("bucket")).groupBy("bucket").agg(
         F.count("trusted").alias("target"), F.count(F.lit(1)).alias("raw")).collect()
     # Smoothing has the same weight in both, so it doesn't favour either in small collections.

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from rowsmith.llm.text import Remembered, documents
+from rowsmith.llm.text import Remembered, documents, row_key
 from rowsmith.session import fresh_run_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -116,13 +116,13 @@ def encoder(tokenizer: str) -> Encoder:
 
 
 def _sample_ids(docs: DataFrame, tokenizer, documents_wanted: int) -> list[bytes]:
-    """Serialized ids of about so many documents of up to 20,000 characters, chosen by a hash of their id."""
+    """Serialized ids of about so many documents of up to 20,000 characters, chosen by a hash; twice as many at most."""
     total = docs.count()
     if not total:
         return []
     share = min(1.0, documents_wanted / total)
-    chosen = docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-                        & (F.length("text") <= DICTIONARY_MAX_CHARS))
+    chosen = docs.where((F.pmod(row_key(), F.lit(1 << 30)) < int(share * (1 << 30)))
+                        & (F.length("text") <= DICTIONARY_MAX_CHARS)).limit(2 * documents_wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer.value)

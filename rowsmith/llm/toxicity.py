@@ -18,7 +18,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.llm.text import documents, map_texts, words_of
@@ -31,7 +31,8 @@ WORD_SIZE = 6
 CHAR_SIZE = 6
 CHAR_BUCKETS = 4096
 SAMPLE_PER_LABEL = 3000
-SAMPLE_MAX_CHARS = 6000
+SAMPLE_CHARS = 10_000_000
+SHORT_CHARS = 6000
 VOCABULARY = 60_000
 MIN_DOCUMENTS = 3
 TOXIC_FROM = 0.7
@@ -311,17 +312,21 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Network | None:
-    """Train on up to ``per_label`` documents of either label, none of them held out.
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL, chars: int = SAMPLE_CHARS) -> Network | None:
+    """Train on up to ``per_label`` documents and about ``chars`` characters of either label, none of them held out.
 
-    Texts of over ``SAMPLE_MAX_CHARS`` characters are not learned from, as their
-    label says little about any one window; they are scored like all others.
+    The label of a long text says little about any one window, so texts of up to
+    ``SHORT_CHARS`` characters come first and longer ones take the room that is left.
     """
-    usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    chosen = [usable.where(F.col("toxic") == y).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(per_label) for y in (0, 1)]
-    sample = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_MAX_CHARS).join(
-        F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").orderBy("doc_id").toPandas()
+    usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).join(
+        docs.select("doc_id", F.length("text").alias("n")).where(F.col("n") > 0), "doc_id")
+    order = [F.col("n") > SHORT_CHARS, F.xxhash64("doc_id"), F.col("doc_id")]
+    before = F.sum("n").over(Window.partitionBy("toxic").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    chosen = [usable.where(F.col("toxic") == y).orderBy(*order).limit(per_label).withColumn("before", before)
+              for y in (0, 1)]
+    chosen = chosen[0].unionByName(chosen[1]).where(F.coalesce("before", F.lit(0)) < chars).select("doc_id", "toxic").distinct()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") > 0).orderBy(
+        "doc_id", "text").limit(2 * per_label).toPandas()
     return train([t.encode("utf-8") for t in sample["text"]], sample["toxic"].tolist())
 
 

@@ -278,3 +278,45 @@ def test_toxicity_finds_unseen_toxic_texts():
     scores = toxicity.Scorer(network)([*(make(i % 2, 150) for i in range(40)), None, b" "])
     assert ((scores[:40] >= toxicity.TOXIC_FROM) == np.arange(40) % 2).all() and not scores[40:].any()
     assert toxicity.train([b"a b"], [0]) is None
+
+
+def test_toxicity_learns_from_long_labelled_texts(spark):
+    """Texts made up for the test: all labelled ones are long, and the bad word stands in a few places."""
+    rng = random.Random(6)
+    words = [a + b for a in "bdfgkl" for b in ("ana", "emo", "iru", "oto")]
+
+    def make(toxic):
+        text = rng.choices(words, k=1500)
+        for _ in range(toxic * 25):
+            text[rng.randrange(1500)] = "vilezzz"
+        return " ".join(text)
+
+    made = [(i, make(i % 2), i % 2) for i in range(160)]
+    docs = spark.createDataFrame([r[:2] for r in made] + [(None, None), (None, ""), (5, made[5][1])], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y, 1) for i, _, y in made], "doc_id long, toxic int, quality int")
+    network = toxicity.fit(docs, labels)
+    found = toxicity.score(docs.where("doc_id IS NOT NULL"), network).collect()
+    assert len(found) == 161 and all((r.score >= toxicity.TOXIC_FROM) == (r.doc_id % 2 == 1) for r in found)
+    assert toxicity.fit(docs.limit(0), labels) is None
+
+
+def test_stages_with_missing_repeated_and_clashing_columns(spark, sf_dir):
+    """Every stage keeps the clean texts, whatever the ids, and drops what it must.  Texts made up for the test."""
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    words = [a + b for a in "bdfgkl" for b in ("ana", "emo", "iru", "oto")]
+    clean = [" ".join(rng.choices(words, k=40)) for _ in range(12)]
+    item = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where("length(text) > 100").first().text
+    ids = [None, None, 5, 5, 5, 9007199254740993, *range(6)]
+    rows = [(i, t, 1, "n", "r") for i, t in zip(ids, clean)] + [(None, item, 1, "n", "r"), (5, item, 1, "n", "r"),
+                                                              (None, None, 1, "n", "r"), (5, clean[2], 1, "n", "r")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed int, row string, removed string")
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("toxicity", "line_dedup", "near_dedup", "decontamination"):
+        kept = stages[name](spark, docs, sf_dir)
+        texts = [r.text for r in kept.collect()]
+        assert kept.columns == docs.columns and set(clean) <= set(texts), name
+        assert (item in texts) == (name != "decontamination"), name
+    placed = stages["packing"](spark, docs, sf_dir)
+    assert {r.doc_id for r in placed.select("doc_id").distinct().collect()} == {None, 9007199254740993, *range(6)}
