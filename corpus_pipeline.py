@@ -11,14 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm import decontamination, lines, packing, simhash, toxicity
+from rowsmith.llm.text import row_key
 from rowsmith.session import fresh_run_dir, read_table
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose row key isn't the ``doc_id`` of a rejected one."""
+    return docs.join(rejected.select(F.col("doc_id").alias("__row_key")).distinct(), row_key() == F.col("__row_key"), "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without the documents that the toxicity network rejects."""
     network = toxicity.fit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
-    toxic = toxicity.score(docs, network).where(F.col("score") >= toxicity.TOXIC_FROM).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    scored = toxicity.score(docs.select(row_key().alias("doc_id"), "text"), network)
+    return without(docs, scored.where(F.col("score") >= toxicity.TOXIC_FROM))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,8 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without documents that hold a passage of the benchmark."""
-    found = decontamination.contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = decontamination.contamination(
+        docs.select(row_key().alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return without(docs, found.where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
