@@ -13,14 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.text import ascii_lower, documents, row_key, with_positions
+from rowsmith.llm.text import ascii_lower, documents, row_key, small, with_positions
 from rowsmith.session import cut_lineage, read_table
 
 SPAN = 10
 GRAM = 8
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Fingerprints are 8 bytes beside an item's id: below this count they fit in any executor.
-BROADCAST_ROWS = 1_000_000
 
 
 def plain_words(text: str) -> Column:
@@ -47,11 +45,6 @@ def fingerprints(hashed: DataFrame) -> DataFrame:
     return _windows(hashed, SPAN, "least(" + ", ".join(_run(k, GRAM) for k in range(SPAN - GRAM + 1)) + ")")
 
 
-def _small(side: DataFrame) -> DataFrame:
-    """Ask for a broadcast only if the rows were counted and are few; else both sides are shuffled."""
-    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
-
-
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows ``(doc_id, n_words, n_hit, items, contaminated)``, one per document.
 
@@ -62,9 +55,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     texts = docs.select(row_key().alias("row"), F.col("text").cast("string"))
     items = cut_lineage(_hashed(benchmark.select("item_id", "text")))
-    marks = _small(cut_lineage(fingerprints(items).select("value").distinct()))
+    marks = small(cut_lineage(fingerprints(items).select("value").distinct()))
     suspects = cut_lineage(fingerprints(_hashed(texts)).join(marks, "value").select("row").distinct())
-    found = _hits(_hashed(texts.join(_small(suspects), "row", "left_semi")), items, SPAN)
+    found = _hits(_hashed(texts.join(small(suspects), "row", "left_semi")), items, SPAN)
     lengths = [r[0] for r in items.where(F.size("h").between(1, SPAN - 1)).select(F.size("h")).distinct().collect()]
     for width in sorted(lengths):  # at most SPAN - 1 of them
         found = found.unionByName(_hits(_hashed(texts), items.where(F.size("h") == width), width))
@@ -86,7 +79,7 @@ def _hits(hashed: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """Rows ``(row, i, width, item_id)``: windows of ``width`` words that an item holds too."""
     known = cut_lineage(_windows(items, width, _run(0, width)).select(
         "value", F.col("item_id").cast("string").alias("item_id")).distinct())
-    return _windows(hashed, width, _run(0, width)).join(_small(known), "value").select(
+    return _windows(hashed, width, _run(0, width)).join(small(known), "value").select(
         "row", "i", F.lit(width).alias("width"), "item_id")
 
 

@@ -17,10 +17,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowsmith.llm.text import BLANKS, documents, row_key, sql_words, with_positions
+from rowsmith.llm.text import BLANKS, documents, row_key, small, sql_words, with_positions
 from rowsmith.session import cut_lineage
 
 TOKEN_WORDS = 5
@@ -71,10 +71,34 @@ def _tokens(lines: DataFrame, classes: list[int]) -> DataFrame:
             F.shiftrightunsigned(t, 7))))))
 
 
+def _near(n: str, m: str, similarity: float) -> Column:
+    """Whether sets of two sizes can have the similarity."""
+    return F.least(n, m) >= similarity * F.greatest(n, m) - TINY
+
+
+def _parities(tokens: str) -> Column:
+    """64 bits, each telling whether an odd number of tokens falls to it."""
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(t, F.lit(64)).cast("int"))))
+
+
+def _comparable(similarity: float) -> Column:
+    """Whether the sets of rows ``a`` and ``b`` meet at a token, ``b`` comes first and they can have the similarity.
+
+    Without their tokens it is known that their sizes must be near, that enough tokens must
+    follow the common one, and that no more bits may differ than tokens can.
+    """
+    meet = (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place"))
+    both = F.col("a.n") + F.col("b.n")
+    after = F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank"))
+    return meet & _near("a.n", "b.n", similarity) & (after >= similarity / (1 + similarity) * both - TINY) & (
+        F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= (1 - similarity) / (1 + similarity) * both + TINY)
+
+
 def _similar(similarity: float) -> Column:
     """Whether the sets of lines ``a`` and ``b`` have the similarity; sizes are compared first."""
     least = similarity / (1 + similarity) * (F.col("a.n") + F.col("b.n")) - TINY
-    return (F.least("a.n", "b.n") >= similarity * F.greatest("a.n", "b.n") - TINY) & (
+    return _near("a.n", "b.n", similarity) & (
         F.size(F.array_intersect("a.tokens", "b.tokens")) >= least)
 
 
@@ -82,23 +106,21 @@ def _matched(met: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
     """The sets that are similar to an earlier one, among those ``met`` at common prefix tokens.
 
     Each set is first compared with the earliest one at each of its tokens.
-    That settles most copies at one comparison each.  Only sets that are left,
-    at tokens which more than these two hold, are compared with the others there.
+    That settles most copies at one comparison each.
     """
     earliest = met.groupBy("token").agg(F.min(F.struct("place", "set"))["set"].alias("first"))
-    pairs = met.join(earliest, "token").where(F.col("set") != F.col("first")).select("set", "first").distinct()
+    met = cut_lineage(met.join(earliest, "token"))
+    pairs = met.where(F.col("set") != F.col("first")).select("set", "first").distinct()
     known = pairs.join(full, "set").alias("a").join(
         full.alias("b"), F.col("a.first") == F.col("b.set")).where(_similar(similarity))
     known = cut_lineage(known.select(F.col("a.set").alias("similar")).distinct())
-    rest = met.where(F.col("count") > 2).join(known, F.col("set") == F.col("similar"), "left_anti")
-    others = met.join(rest.select("token").distinct(), "token", "left_semi")
-    # The rank of a common token bounds how many more there can be.
-    after = F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank"))
-    possible = after >= similarity / (1 + similarity) * (F.col("a.n") + F.col("b.n")) - TINY
+    # What is left is compared with later sets at the token, if one of them is possible at all.
+    others = met.where(F.col("set") != F.col("first"))
+    rest = cut_lineage(others.join(known, F.col("set") == F.col("similar"), "left_anti").alias("a").join(
+        others.alias("b"), _comparable(similarity), "left_semi"))
+    others = others.alias("b").join(rest.alias("a"), _comparable(similarity), "left_semi")
     found = rest.join(full.drop("n"), "set").alias("a").join(
-        others.join(full.drop("n"), "set").alias("b"),
-        (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place")) & possible
-        & _similar(similarity), "left_semi")
+        others.join(full.drop("n"), "set").alias("b"), _comparable(similarity) & _similar(similarity), "left_semi")
     return cut_lineage(known.unionByName(found.select(F.col("a.set").alias("similar"))).distinct())
 
 
@@ -109,15 +131,22 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     prefix = F.slice("tokens", F.lit(1), (size - F.ceil(similarity * size - TINY) + 1).cast("int"))
     # The condition comes after the checkpoint: before it, the optimizer would compute the tokens once more for it.
     lines = cut_lineage(_tokens(split_lines(docs), classes).select(
-        "place", size.alias("n"), F.xxhash64("tokens").alias("set"), prefix.alias("prefix"))).where(F.col("n") > 0)
-    sets = cut_lineage(lines.groupBy("set").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("count")))
-    # Most tokens stand in one set only.  They are told by two numbers each, all on one shuffle.
+        "place", size.alias("n"), F.xxhash64("tokens").alias("set"), _parities("tokens").alias("bits"), prefix.alias("prefix")
+    )).where(F.col("n") > 0)
+    sets = cut_lineage(lines.groupBy("set").agg(
+        F.min("place").alias("first"), F.max("bits").alias("bits"), F.count(F.lit(1)).alias("count")))
+    # Most tokens stand in one set only.  One shuffle of a few numbers each tells them from the others.
     prefixes = lines.select("set", "n", "prefix").dropDuplicates(["set"])
-    posted = prefixes.select("set", "n", F.posexplode("prefix").alias("rank", "token")).repartition("token")
-    common = posted.groupBy("token").agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
-    met = cut_lineage(posted.join(common, "token").join(sets.select("set", F.col("first").alias("place")), "set"))
+    by_size = Window.partitionBy("token").orderBy("n")
+    met = prefixes.select("set", "n", F.posexplode("prefix").alias("rank", "token")).select(
+        "*", F.lag("n").over(by_size).alias("below"), F.lead("n").over(by_size).alias("above"))
+    # Only sets whose size is near enough to that of another one at the token can be similar.
+    met = met.where((F.col("below") >= similarity * F.col("n") - TINY) | (F.col("n") >= similarity * F.col("above") - TINY))
+    met = cut_lineage(met.drop("below", "above").join(sets.select("set", "bits", F.col("first").alias("place")), "set"))
+    later = cut_lineage(met.alias("a").join(met.alias("b"), _comparable(similarity), "left_semi"))
+    met = cut_lineage(later.unionByName(met.alias("b").join(later.alias("a"), _comparable(similarity), "left_semi")).distinct())
     chosen = cut_lineage(met.select("set", "place").distinct())
-    held = docs.join(chosen.select(F.col("place.row").alias("held")).distinct(), row_key() == F.col("held"), "left_semi")
+    held = docs.join(small(chosen.select(F.col("place.row").alias("held")).distinct()), row_key() == F.col("held"), "left_semi")
     full = cut_lineage(_tokens(split_lines(held).join(chosen, "place"), classes).select("set", size.alias("n"), "tokens"))
     matched = _matched(met, full, similarity)
     verdicts = sets.join(matched, F.col("set") == F.col("similar"), "left").select(
@@ -134,8 +163,8 @@ def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> D
     text; rows equal in id and text are one document and stay alike.  Other columns
     are kept as they are, but for columns named ``n_lines`` or ``n_removed``.
     """
-    removed = repeated_lines(docs, similarity).groupBy(F.col("place.row").alias("row")).agg(
-        F.collect_set("place.line_no").alias("numbers")).alias("removed")
+    removed = small(cut_lineage(repeated_lines(docs, similarity).groupBy(F.col("place.row").alias("row")).agg(
+        F.collect_set("place.line_no").alias("numbers")))).alias("removed")
     numbers, lines = F.col("removed.numbers"), F.split("docs.text", "\n")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(numbers, i)), "\n")
     rows = docs.withColumn(KEY, row_key()).alias("docs").join(removed, F.col(f"docs.{KEY}") == F.col("removed.row"), "left")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from rowsmith.session import read_table
 
 BLANKS = " \t\n\x0b\x0c\r"
+# Rows of a few numbers each: up to this count they fit in any executor.
+BROADCAST_ROWS = 1_000_000
 BLANK_PATTERN = r"[\x20\x09-\x0D]+"
 
 
@@ -29,6 +31,11 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def small(side: DataFrame) -> DataFrame:
+    """Ask for a broadcast only if the rows were counted and are few; else both sides are shuffled."""
+    return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
+
+
 def words_of(text: bytes | None) -> list[bytes]:
     """The words of a text given as UTF-8 bytes; none for NULL."""
     return text.split() if text else []
