@@ -81,6 +81,26 @@ def club_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return club_player_counts(clean_players(read_players(spark, tables_dir)))
 
 
+def contract_expiry(raw: DataFrame) -> DataFrame:
+    """Players and market value that each club stands to lose, by the year in which contracts end.
+
+    Rows that differ only in dates or in the case of the club are one player, whose latest
+    contract counts.  Clubs and years that are missing are groups of their own.
+    """
+    year = F.regexp_extract("contract_valid_until", r"(?:^|, )([0-9]{4})\z", 1).try_cast("int")
+    player = [c for c in SHEET_COLUMNS if c not in (*DROPPED, "club")]
+    players = raw.withColumn("club", F.lower("club")).groupBy(*player, "club").agg(F.max(year).alias("contract_year"))
+    parts = [F.regexp_extract("value", r"^€([0-9]+(?:\.[0-9]+)?)([MK]?)\z", k) for k in (1, 2)]
+    unit = F.when(parts[1] == "M", 1_000_000).when(parts[1] == "K", 1_000).otherwise(1)
+    worth = (parts[0].try_cast("decimal(18,4)") * unit.cast("decimal(7,0)")).cast("decimal(20,2)")
+    return players.groupBy("club", "contract_year").agg(
+        F.count(F.lit(1)).alias("players"), F.sum(worth).cast("decimal(20,2)").alias("value_eur"))
+
+
+def contract_expiry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return contract_expiry(read_players(spark, tables_dir))
+
+
 CLEAN_PLAYERS_SQL = """
 WITH kept AS (
   SELECT DISTINCT player_id, name, age, nationality, club, position, overall, value,
@@ -107,3 +127,17 @@ SELECT club_lowercase, count(*) AS players, count(DISTINCT club) AS spellings,
          AS mean_age
 FROM ({CLEAN_PLAYERS_SQL}) GROUP BY club_lowercase
 """
+
+CONTRACT_EXPIRY_SQL = """
+WITH p AS (
+  SELECT player_id, name, age, nationality, position, overall, value, lower(club) AS club,
+         max(CASE WHEN regexp_full_match(contract_valid_until, '([0-9]{4}|(.|\\n)*, [0-9]{4})')
+                  THEN CAST(right(contract_valid_until, 4) AS INTEGER) END) AS contract_year
+  FROM players GROUP BY ALL),
+v AS (
+  SELECT *, CASE WHEN regexp_full_match(value, '€[0-9]+(\\.[0-9]+)?[MK]?')
+                 THEN CAST(regexp_extract(value, '[0-9.]+') AS DECIMAL(18, 4))
+                      * CASE right(value, 1) WHEN 'M' THEN 1000000 WHEN 'K' THEN 1000 ELSE 1 END END AS worth
+  FROM p)
+SELECT club, contract_year, count(*) AS players, CAST(sum(worth) AS DECIMAL(20, 2)) AS value_eur FROM v GROUP BY ALL
+"""

@@ -65,6 +65,24 @@ def occupancy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Expected results as DuckDB SQL -----------------------------------------------
 
+
+def reconcile(bookings: DataFrame, stays: DataFrame) -> DataFrame:
+    """Bookings that one of the two exports lacks or holds more often, by guest, hotel and booking date.
+
+    ``surplus`` is above 0 for bookings without a stay and below 0 for stays without a
+    booking.  Both exports are counted in one aggregation, in which NULL equals NULL.
+    """
+    keys = ["client_id", "hotel_id", "booking_date"]
+    booked = bookings.select(*keys, F.lit(1).alias("booked"), F.lit(0).alias("stays"))
+    stayed = stays.dropDuplicates(["booking_no"]).select(*keys, F.lit(0).alias("booked"), F.lit(1).alias("stays"))
+    counts = booked.unionByName(stayed).groupBy(*keys).agg(F.sum("booked").alias("booked"), F.sum("stays").alias("stays"))
+    return counts.where(F.col("booked") != F.col("stays")).withColumn("surplus", F.col("booked") - F.col("stays"))
+
+
+def reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile(read_table(spark, tables_dir, "bookings"), read_stays(spark, tables_dir))
+
+
 LEAD_TIMES_SQL = """
 WITH b AS (
   SELECT DISTINCT booking_no, hotel_id, CAST(date_trunc('month', check_in) AS DATE) AS month,
@@ -95,3 +113,14 @@ SELECT hotel_id, CAST(date_trunc('month', night) AS DATE) AS month, CAST(sum(roo
   CAST(sum(arrivals) AS BIGINT) AS arrivals, max(rooms) AS peak_rooms, first(night ORDER BY rooms DESC, night) AS peak_night
 FROM d GROUP BY ALL
 """
+
+RECONCILIATION_SQL = """
+WITH b AS (SELECT client_id, hotel_id, booking_date, count(*) AS booked FROM bookings GROUP BY ALL),
+s AS (SELECT client_id, hotel_id, booking_date, count(DISTINCT booking_no) AS stays FROM booking_stays GROUP BY ALL),
+j AS (SELECT coalesce(b.client_id, s.client_id) AS client_id, coalesce(b.hotel_id, s.hotel_id) AS hotel_id,
+             coalesce(b.booking_date, s.booking_date) AS booking_date, coalesce(booked, 0) AS booked,
+             coalesce(stays, 0) AS stays
+      FROM b FULL JOIN s ON b.client_id IS NOT DISTINCT FROM s.client_id
+           AND b.hotel_id IS NOT DISTINCT FROM s.hotel_id AND b.booking_date IS NOT DISTINCT FROM s.booking_date)
+SELECT *, booked - stays AS surplus FROM j WHERE booked <> stays
+"""

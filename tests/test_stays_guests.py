@@ -11,6 +11,7 @@ from rowsmith.operators.sampling import stratified_sample
 from rowsmith.plans import bookings as B
 from rowsmith.plans import guests as G
 from rowsmith.plans import payments as PAY
+from rowsmith.plans import players as P
 from rowsmith.plans import stays as S
 from rowsmith.plans import tickets as T
 
@@ -22,6 +23,7 @@ def day(text: str) -> dt.date:
 
 
 @pytest.mark.parametrize("job, sql", [
+    (S.reconciliation_job, S.RECONCILIATION_SQL), (P.contract_expiry_job, P.CONTRACT_EXPIRY_SQL),
     (S.lead_time_job, S.LEAD_TIMES_SQL), (S.occupancy_job, S.OCCUPANCY_SQL),
     (B.guest_cohorts_job, B.GUEST_COHORTS_SQL), (T.group_daily_load_job, T.GROUP_DAILY_LOAD_SQL),
     (T.resolution_times_job, T.RESOLUTION_TIMES_SQL), (PAY.portfolio_job, PAY.PORTFOLIO_SQL)])
@@ -106,3 +108,22 @@ def test_sample_does_not_depend_on_the_files(spark):
     assert sum("None" in r for r in samples[0]) == 10
     everything = stratified_sample(rows, "kind", 1.0, 5)
     assert everything.exceptAll(rows).count() == 0 and everything.count() == 4000
+
+
+def test_bookings_and_stays_are_reconciled(spark):
+    # bookings made up for the test: one without a stay, a repeated one, and a stay without a booking
+    bookings = spark.createDataFrame([(1, 7, "a"), (1, 7, "a"), (None, 7, None), (2, 8, "b")], "client_id long, hotel_id long, booking_date string")
+    stays = spark.createDataFrame([(1, 1, 7, "a"), (1, 1, 7, "a"), (2, None, 7, None), (3, 2, 9, "b")],
+                                  "booking_no long, client_id long, hotel_id long, booking_date string")
+    assert {tuple(r) for r in S.reconcile(bookings, stays).collect()} == {
+        (1, 7, "a", 2, 1, 1), (2, 8, "b", 1, 0, 1), (2, 9, "b", 0, 1, -1)}
+
+
+def test_a_player_counts_once_with_the_latest_contract(spark):
+    # players made up for the test
+    player = lambda i, club, value, until: (i, "N", "20", "X", club, "GK", "70", value, "Jul 1, 2019", until)
+    rows = [player("1", "Ajax", "€1.5M", "2024"), player("1", "AJAX", "€1.5M", "Jun 30, 2025"), player("2", "ajax", "€300K", "2025"),
+            player("3", None, "free", None), player("4", "ajax", "€0", "until 2025")]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in P.SHEET_COLUMNS))
+    assert {(r.club, r.contract_year, r.players, r.value_eur and int(r.value_eur)) for r in P.contract_expiry(table).collect()} == {
+        ("ajax", 2025, 2, 1_800_000), (None, None, 1, None), ("ajax", None, 1, 0)}
