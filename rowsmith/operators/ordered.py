@@ -4,13 +4,19 @@ A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to one
 task; with a hot entity (an automated ticket, one huge workbook) that task
 does most of the work.  :func:`ordered_scan` splits each key into *buckets* -
 ranges of the order column given by a caller-chosen, order-preserving bucket
-expression - and runs the window inside each ``(key, bucket)``.  Each bucket is
-then reduced to one summary row (its last non-NULL values, sums, first/last
-order values); a window over those few summary rows yields what flows in from
-earlier (or later) buckets, and a join on ``(key, bucket)`` stitches it back.
+expression - and runs the window inside each ``(key, bucket)``.  A plain
+aggregation reduces each bucket to one summary row (its last non-NULL values,
+sums, first and last order values).  What flows into a bucket from its
+neighbours is the same question asked of the summary rows, so they are scanned
+in the same way, in buckets of their own, for as many levels as the caller
+wants, and joined back.
 
 The result equals the plain window for any bucketing, because every output
 is an associative fold over the rows before (or after) the current one.
+
+Rows are exchanged once: windows and join both use the *slot*, a hash of key
+and bucket that is never NULL.  Equal hashes of different keys do no harm, as
+keys and bucket are compared too.
 """
 
 from __future__ import annotations
@@ -21,11 +27,104 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _P = "__os_"
+_AT, _GROUP, _SLOT, _JUMP = f"{_P}at", f"{_P}group", f"{_P}slot", f"{_P}jump"
+FAN_OUT_BITS = 10  # a bucket of summaries covers 1,024 neighbouring buckets
+
+
+def slot(keys: Sequence[str], bucket: str) -> Column:
+    """What :func:`ordered_scan` partitions rows by."""
+    return F.xxhash64(*keys, bucket)
+
+
+def _sum_or_null(near: Column, far: Column) -> Column:
+    return F.coalesce(near + far, near, far)
+
+
+def _within(kind: str, value: Column, w) -> Column:
+    """What a row receives from the other rows of its bucket."""
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    if kind == "last":
+        return F.last(value, ignorenulls=True).over(earlier)
+    if kind == "sum":
+        return F.sum(value).over(earlier)
+    if kind == "prev":
+        return F.lag(value).over(w)
+    if kind == "next":
+        return F.lead(value).over(w)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.first(value, ignorenulls=kind == "first_set").over(whole)
+
 
+def _summary(kind: str, value: Column, at: str) -> Column:
+    """A bucket's value, as its neighbours need it.  A NULL ``at`` comes first, hence the struct."""
+    if kind == "last":
+        return F.max_by(value, F.when(value.isNotNull(), F.struct(at)))
+    if kind == "first":
+        return F.min_by(value, F.struct(at))
+    if kind == "first_set":
+        return F.min_by(value, F.when(value.isNotNull(), F.struct(at)))
+    return {"sum": F.sum, "prev": F.max, "next": F.min}[kind](value)
 
-def _sum_or_null(local: Column, carried: Column) -> Column:
-    return F.when(local.isNull() & carried.isNull(), F.lit(None)).otherwise(
-        F.coalesce(local, F.lit(0)) + F.coalesce(carried, F.lit(0)))
+
+def _combined(kind: str, near: Column, far: Column) -> Column:
+    """Joins what comes from the same bucket with what comes from other buckets."""
+    if kind == "sum":
+        return _sum_or_null(near, far)
+    return far if kind.startswith("first") else F.coalesce(near, far)
+
+
+def _received(df: DataFrame, keys: list[str], at: str, bucket: str | None, levels: int,
+              values: dict[str, tuple[str, Column]], session_gap: int | None, placed: bool = False) -> DataFrame:
+    """Adds to each row what it receives from the other rows of its key, as ``__os_in_<name>``.
+
+    ``values`` names each fold with its kind and the row's own contribution.
+    Without a bucket, the rows of a key are scanned in one piece.  ``placed``: the rows are partitioned by slot.
+    """
+    source = df
+    if bucket and not placed:
+        df = df.repartition(_SLOT)
+    part = [_SLOT, *keys, bucket] if bucket else keys
+    w = Window.partitionBy(*part).orderBy(at)
+    if session_gap is not None:
+        # Whether a session starts between the row before and this one; at a bucket's edge the summaries tell.
+        apart = values["next"][1] - F.lag(values["prev"][1]).over(w) > F.lit(session_gap)
+        df = source = df.withColumn(_JUMP, F.when(apart, F.lit(1)).otherwise(F.lit(0)))
+    near = {f"{_P}in_{name}": _within(kind, value, w) for name, (kind, value) in values.items()}
+    if session_gap is not None:
+        up_to = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        near[f"{_P}in_starts"] = F.coalesce(near[f"{_P}in_starts"], F.lit(0)) + F.sum(_JUMP).over(up_to)
+    local = df.withColumns(near)
+    if not bucket:
+        return local
+
+    totals = {name: _summary(kind, value, at) for name, (kind, value) in values.items()}
+    if session_gap is not None:
+        totals["starts"] = F.sum(values["starts"][1] + F.col(_JUMP))
+    summaries = source.groupBy(*part).agg(*[total.alias(f"{_P}of_{name}") for name, total in totals.items()])
+    names = [f"{_P}k{i}" for i in range(len(keys))]
+    summaries = summaries.select(
+        *[F.col(k).alias(n) for k, n in zip(keys, names)], F.col(bucket).alias(_AT), _SLOT,
+        *[f"{_P}of_{name}" for name in values]).withColumn(f"{_P}to{levels}", F.col(_SLOT))
+    upper = None
+    if levels > 1:
+        upper = _GROUP
+        summaries = summaries.withColumn(_GROUP, F.shiftright(F.col(_AT).cast("long"), FAN_OUT_BITS))
+        summaries = summaries.withColumn(_SLOT, slot(names, _GROUP))
+    summaries = _received(summaries, names, _AT, upper, levels - 1,
+                          {name: (kind, F.col(f"{_P}of_{name}")) for name, (kind, _) in values.items()}, session_gap)
+    # Column names tell the levels apart.
+    theirs = [f"{_P}same{levels}_{i}" for i in range(len(keys) + 1)]
+    far = summaries.select(
+        f"{_P}to{levels}", *[F.col(n).alias(other) for n, other in zip([*names, _AT], theirs)],
+        *[F.col(f"{_P}in_{name}").alias(f"{_P}far{levels}_{name}") for name in values])
+
+    # Only the slot is a join key.  A NULL key is a group of its own, as in the windows.
+    same = F.col(_SLOT) == F.col(f"{_P}to{levels}")
+    for ours, other in zip([*keys, bucket], theirs):
+        same &= F.coalesce(F.col(ours) == F.col(other), F.col(ours).isNull() & F.col(other).isNull())
+    return local.join(far, same).withColumns({
+        f"{_P}in_{name}": _combined(kind, F.col(f"{_P}in_{name}"), F.col(f"{_P}far{levels}_{name}"))
+        for name, (kind, _) in values.items()}).drop(*far.columns)
 
 
 def ordered_scan(
@@ -40,15 +139,24 @@ def ordered_scan(
     prev_order: str | None = None,
     next_order: str | None = None,
     first_of: Sequence[str] = (),
+    first_set_of: Sequence[str] = (),
     session_gap: int | None = None,
     session_col: str = "session_no",
     suffix: str = "_filled",
+    levels: int = 1,
+    slot_col: str | None = None,
 ) -> DataFrame:
     """Distributed running computations over rows ordered by ``order`` within ``keys``.
 
     ``order`` must be unique within ``keys``; ``bucket`` names an existing
     column that never decreases as ``order`` increases within a key.
 
+    With one level, a single task sees all bucket summaries of a key.  Each
+    further level, for whole-number buckets, divides what it sees by 1,024.
+
+    ``slot_col`` names a column holding :func:`slot` of keys and bucket, if the
+    rows are partitioned by it already; they are then not exchanged again.
+
     Outputs (added columns):
 
     * ``carry``:        ``<c><suffix>`` - last non-NULL value at or before the row.
@@ -59,120 +167,45 @@ def ordered_scan(
     * ``prev_order`` / ``next_order``: output column names holding the order value
       of the previous / next row of the key (NULL at the ends).
     * ``first_of``:     ``<c>_first`` - the value of ``c`` on the key's first row.
+    * ``first_set_of``: ``<c>_first_set`` - the key's first non-NULL value of ``c``.
     * ``session_gap``:  ``session_col`` - 1-based session number within the key,
       a new session starting where the order value jumps by more than the gap
-      since the previous row.  Computed in this same pass: a bucket's first
-      row starts a session when the gap to the previous bucket's last row
-      exceeds the limit, which the bucket summaries carry.
+      since the previous row.
     """
     keys = list(keys)
-    part = keys + [bucket]
-    w = Window.partitionBy(*part).orderBy(order)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    local = df
-    local_cols = {}
-    for c in carry:
-        local_cols[f"{_P}c_{c}"] = F.last(c, ignorenulls=True).over(run)
-    for c in carry_before:
-        local_cols[f"{_P}cb_{c}"] = F.last(c, ignorenulls=True).over(before)
-    for c in running_sum:
-        local_cols[f"{_P}s_{c}"] = F.sum(c).over(run)
-    for c in running_count:
-        local_cols[f"{_P}n_{c}"] = F.count(c).over(run)
-    if prev_order:
-        local_cols[f"{_P}prev"] = F.lag(order).over(w)
-    if next_order:
-        local_cols[f"{_P}next"] = F.lead(order).over(w)
-    for c in first_of:
-        local_cols[f"{_P}f_{c}"] = F.first(c).over(whole)
-    if session_gap is not None:
-        gap = F.col(order) - F.lag(order).over(w)
-        local_cols[f"{_P}gs"] = F.when(gap > F.lit(session_gap), F.lit(1)).otherwise(F.lit(0))
-    # Bucket totals ride on every row of the bucket so the summary below is a
-    # plain aggregation over already co-partitioned rows (no new exchange).
-    for c in set(carry) | set(carry_before):
-        local_cols[f"{_P}bl_{c}"] = F.last(c, ignorenulls=True).over(whole)
-    for c in running_sum:
-        local_cols[f"{_P}bs_{c}"] = F.sum(c).over(whole)
-    for c in running_count:
-        local_cols[f"{_P}bn_{c}"] = F.count(c).over(whole)
-    local_cols[f"{_P}bmin"] = F.min(order).over(whole)
-    local_cols[f"{_P}bmax"] = F.max(order).over(whole)
-    local = local.withColumns(local_cols)
-    if session_gap is not None:
-        local = local.withColumns({
-            f"{_P}gsr": F.sum(f"{_P}gs").over(run),
-            f"{_P}gsb": F.sum(f"{_P}gs").over(whole),
-        })
-
-    summary_aggs = [F.first(f"{_P}bmin").alias(f"{_P}bmin"), F.first(f"{_P}bmax").alias(f"{_P}bmax")]
-    for c in set(carry) | set(carry_before):
-        summary_aggs.append(F.first(f"{_P}bl_{c}").alias(f"{_P}bl_{c}"))
-    for c in running_sum:
-        summary_aggs.append(F.first(f"{_P}bs_{c}").alias(f"{_P}bs_{c}"))
-    for c in running_count:
-        summary_aggs.append(F.first(f"{_P}bn_{c}").alias(f"{_P}bn_{c}"))
-    for c in first_of:
-        summary_aggs.append(F.first(f"{_P}f_{c}").alias(f"{_P}bf_{c}"))
+    counted = {c: F.when(F.col(c).isNotNull(), F.lit(1)).otherwise(F.lit(0)) for c in running_count}
+    values: dict[str, tuple[str, Column]] = {}
+    values |= {f"last_{c}": ("last", F.col(c)) for c in [*carry, *carry_before]}
+    values |= {f"sum_{c}": ("sum", F.col(c)) for c in running_sum}
+    values |= {f"count_{c}": ("sum", n) for c, n in counted.items()}
+    values |= {f"first_{c}": ("first", F.col(c)) for c in first_of}
+    values |= {f"set_{c}": ("first_set", F.col(c)) for c in first_set_of}
+    if prev_order or session_gap is not None:
+        values["prev"] = ("prev", F.col(order))
+    if next_order or session_gap is not None:
+        values["next"] = ("next", F.col(order))
     if session_gap is not None:
-        summary_aggs.append(F.first(f"{_P}gsb").alias(f"{_P}gsb"))
-    summary = local.groupBy(*part).agg(*summary_aggs)
-
-    ws = Window.partitionBy(*keys).orderBy(bucket)
-    prev_buckets = ws.rowsBetween(Window.unboundedPreceding, -1)
-    all_buckets = ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = {}
-    for c in set(carry) | set(carry_before):
-        carried[f"{_P}in_{c}"] = F.last(f"{_P}bl_{c}", ignorenulls=True).over(prev_buckets)
-    for c in running_sum:
-        carried[f"{_P}ins_{c}"] = F.sum(f"{_P}bs_{c}").over(prev_buckets)
-    for c in running_count:
-        carried[f"{_P}inn_{c}"] = F.sum(f"{_P}bn_{c}").over(prev_buckets)
-    if prev_order:
-        carried[f"{_P}inprev"] = F.lag(f"{_P}bmax").over(ws)
-    if next_order:
-        carried[f"{_P}innext"] = F.lead(f"{_P}bmin").over(ws)
-    for c in first_of:
-        carried[f"{_P}inf_{c}"] = F.first(f"{_P}bf_{c}").over(all_buckets)
-    if session_gap is not None:
-        prev_max = F.lag(f"{_P}bmax").over(ws)
-        summary = summary.withColumn(
-            f"{_P}gfirst", F.when(prev_max.isNull() | (F.col(f"{_P}bmin") - prev_max > F.lit(session_gap)),
-                                  F.lit(1)).otherwise(F.lit(0)))
-        summary = summary.withColumn(f"{_P}gtot", F.col(f"{_P}gfirst") + F.col(f"{_P}gsb"))
-        carried[f"{_P}gfirst"] = F.col(f"{_P}gfirst")
-        carried[f"{_P}gin"] = F.coalesce(F.sum(f"{_P}gtot").over(prev_buckets), F.lit(0))
-    summary = summary.withColumns(carried).select(
-        *[F.col(c).alias(f"{_P}j_{c}") for c in part], *carried.keys())
-
-    # Null-safe: a NULL key is a group of its own, as in the windows above.
-    cond = None
-    for c in part:
-        term = F.col(c).eqNullSafe(F.col(f"{_P}j_{c}"))
-        cond = term if cond is None else cond & term
-    out = local.join(summary, cond, how="inner")
-    final = {}
-    for c in carry:
-        final[f"{c}{suffix}"] = F.coalesce(F.col(f"{_P}c_{c}"), F.col(f"{_P}in_{c}"))
-    for c in carry_before:
-        final[f"{c}_before"] = F.coalesce(F.col(f"{_P}cb_{c}"), F.col(f"{_P}in_{c}"))
-    for c in running_sum:
-        final[f"{c}_cum"] = _sum_or_null(F.col(f"{_P}s_{c}"), F.col(f"{_P}ins_{c}"))
-    for c in running_count:
-        final[f"{c}_count"] = F.col(f"{_P}n_{c}") + F.coalesce(F.col(f"{_P}inn_{c}"), F.lit(0))
+        values["starts"] = ("sum", F.lit(0))
+
+    df = df.withColumn(_SLOT, F.col(slot_col) if slot_col else slot(keys, bucket))
+    out = _received(df, keys, order, bucket, levels, values, session_gap, placed=slot_col is not None)
+
+    def received(name: str) -> Column:
+        return F.col(f"{_P}in_{name}")
+
+    final = {f"{c}{suffix}": F.coalesce(F.col(c), received(f"last_{c}")) for c in carry}
+    final |= {f"{c}_before": received(f"last_{c}") for c in carry_before}
+    final |= {f"{c}_cum": _sum_or_null(received(f"sum_{c}"), F.col(c)) for c in running_sum}
+    final |= {f"{c}_count": F.coalesce(received(f"count_{c}"), F.lit(0)) + n for c, n in counted.items()}
+    final |= {f"{c}_first": received(f"first_{c}") for c in first_of}
+    final |= {f"{c}_first_set": received(f"set_{c}") for c in first_set_of}
     if prev_order:
-        final[prev_order] = F.coalesce(F.col(f"{_P}prev"), F.col(f"{_P}inprev"))
+        final[prev_order] = received("prev")
     if next_order:
-        final[next_order] = F.coalesce(F.col(f"{_P}next"), F.col(f"{_P}innext"))
-    for c in first_of:
-        final[f"{c}_first"] = F.col(f"{_P}inf_{c}")
+        final[next_order] = received("next")
     if session_gap is not None:
-        final[session_col] = (F.col(f"{_P}gin") + F.col(f"{_P}gfirst") + F.col(f"{_P}gsr")).cast("long")
-    out = out.withColumns(final)
-    return out.drop(*[c for c in out.columns if c.startswith(_P)])
+        final[session_col] = (received("starts") + F.lit(1)).cast("long")
+    return out.withColumns(final).drop(*[c for c in out.columns if c.startswith(_P)])
 
 
 def with_bucket(df: DataFrame, order: str, width: int, name: str = "__bucket") -> DataFrame:
@@ -180,6 +213,12 @@ def with_bucket(df: DataFrame, order: str, width: int, name: str = "__bucket") -
     return df.withColumn(name, F.floor(F.col(order) / F.lit(width)).cast("long"))
 
 
+def scan_levels(keys: Sequence[str]) -> int:
+    """Levels of summaries: without keys the whole table is one sequence, and three keep any task's
+    share of the summaries under 1,024 up to 2**40 order units."""
+    return 1 if keys else 3
+
+
 def running_totals(df: DataFrame, cols: Sequence[str], order: str, keys: Sequence[str] = (),
                    bucket_width: int = 1024, keep_gaps: bool = False) -> DataFrame:
     """Running sums of ``cols`` in ``order`` within ``keys`` as ``<c>_cum``.
@@ -190,7 +229,8 @@ def running_totals(df: DataFrame, cols: Sequence[str], order: str, keys: Sequenc
     so a huge key (or no key at all) is still spread over many tasks.
     """
     b = "__rt_bucket"
-    scanned = ordered_scan(with_bucket(df, order, bucket_width, b), keys, order, b, running_sum=cols)
+    scanned = ordered_scan(with_bucket(df, order, bucket_width, b), keys, order, b, running_sum=cols,
+                           levels=scan_levels(keys))
     if keep_gaps:
         scanned = scanned.withColumns(
             {f"{c}_cum": F.when(F.col(c).isNotNull(), F.col(f"{c}_cum")) for c in cols})
@@ -205,7 +245,7 @@ def fill_down(df: DataFrame, cols: Sequence[str], order: str, keys: Sequence[str
     """
     b = "__fd_bucket"
     scanned = ordered_scan(with_bucket(df, order, bucket_width, b), keys, order, b,
-                           carry=cols, suffix="__filled")
+                           carry=cols, suffix="__filled", levels=scan_levels(keys))
     return scanned.withColumns({c: F.col(f"{c}__filled") for c in cols}).drop(
         b, *[f"{c}__filled" for c in cols])
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.dates import epoch_month_start
 from rowsmith.operators.changelog import field_matches, pivot_change_log
-from rowsmith.operators.ordered import ordered_scan
+from rowsmith.operators.ordered import ordered_scan, slot
 from rowsmith.session import read_table, target_dir
 from rowsmith.sources.tables import overwrite_table
 
@@ -66,14 +66,14 @@ def timeline_frame(log: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFra
     first_restime.
     """
     rows = tracked_rows(log).withColumn(
-        "bucket", F.floor(F.col("restime") / F.lit(bucket_seconds)).cast("long"))
-    # One exchange on (objectid, bucket): the pivot and every window below
-    # are clustered on a superset of these keys and reuse it.
-    instants = ticket_instants(rows.repartition("objectid", "bucket"), "bucket")
+        "bucket", F.floor(F.col("restime") / F.lit(bucket_seconds)).cast("long")) \
+        .withColumn("slot", slot(["objectid"], "bucket"))
+    # One exchange on the slot: the pivot, every window and the join of the scan reuse it.
+    instants = ticket_instants(rows.repartition("slot"), "bucket", "slot")
     scanned = ordered_scan(
         instants, ["objectid"], "restime", "bucket",
         carry=["status_value", "group_value"], carry_before=["status_value", "group_value"],
-        next_order="next_restime", first_of=["assigned", "restime"])
+        next_order="next_restime", first_of=["assigned", "restime"], slot_col="slot")
     unassigned_start = F.col("assigned_first").isNull()
     return scanned.select(
         F.col("objectid").alias("ticket_id"),

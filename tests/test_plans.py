@@ -42,6 +42,29 @@ def test_global_running_total_gathers_only_bucket_summaries(spark):
     assert rows[-1][0] == sum(i % 7 for i in range(100000))
 
 
+def test_scan_exchanges_full_rows_once(spark):
+    from rowsmith.operators.ordered import fill_down
+
+    df = spark.range(0, 1000).selectExpr("id % 3 as k", "id", "if(id % 5 = 0, id, null) as v", "id as payload")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(fill_down(df, ["v"], "id", keys=["k"], bucket_width=10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Only the side with the full rows computes the payload; the other one moves summaries.
+    lines = plan.splitlines()
+    payload = next(i for i, line in enumerate(lines) if "AS payload" in line)
+    depth = len(lines[payload]) - len(lines[payload].lstrip(" :+-"))
+    above = []
+    for line in reversed(lines[:payload]):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth:
+            above.append(line)
+            depth = indent
+    assert sum("Exchange" in line for line in above) == 1, plan
+
+
 def test_time_filter_reaches_the_scan(spark, sf_dir):
     plan = _plan(T.ticket_state_as_of(T.read_log(spark, sf_dir), T.DEFAULT_AS_OF))
     assert "PushedFilters: [IsNotNull(restime), LessThanOrEqual(restime," in plan

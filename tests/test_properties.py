@@ -18,19 +18,20 @@ from rowsmith.plans import tickets as T
 
 
 @settings(max_examples=6, deadline=None)
-@given(seed=st.integers(0, 10_000), width=st.sampled_from([1, 3, 10, 1000]))
-def test_bucketed_scan_equals_plain_window(spark, seed, width):
+@given(seed=st.integers(0, 10_000), width=st.sampled_from([1, 3, 10, 1000]), levels=st.integers(1, 3))
+def test_bucketed_scan_equals_plain_window(spark, seed, width, levels):
     rng = random.Random(seed)
     # random keyed series made up for the test, with NULL keys and NULL values
     rows = []
     for k in [None, "a", "b"]:
-        times = rng.sample(range(200), rng.randint(1, 30))
+        # around the edge of the first 1,024 buckets and far beyond it
+        times = rng.sample([*range(-20, 60), *range(1000, 1060), *range(5_000_000, 5_000_060)], rng.randint(1, 50))
         for t in times:
             rows.append((k, t, rng.choice([None, rng.randint(-5, 5)])))
     df = spark.createDataFrame(rows, "k string, t long, v long").withColumn("b", F.floor(F.col("t") / width))
     got = ordered_scan(df, ["k"], "t", "b", carry=["v"], carry_before=["v"], running_sum=["v"],
                        running_count=["v"], prev_order="prev", next_order="next", first_of=["v"],
-                       session_gap=5)
+                       first_set_of=["v"], session_gap=5, levels=levels)
     w = Window.partitionBy("k").orderBy("t")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     gap = F.col("t") - F.lag("t").over(w)
@@ -40,9 +41,11 @@ def test_bucketed_scan_equals_plain_window(spark, seed, width):
         F.sum("v").over(run).alias("v_cum"), F.count("v").over(run).alias("v_count"),
         F.lag("t").over(w).alias("prev"), F.lead("t").over(w).alias("next"),
         F.first("v").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("v_first"),
+        F.first("v", True).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .alias("v_first_set"),
         F.when(gap.isNull() | (gap > 5), 1).otherwise(0).alias("start"))
     plain = plain.withColumn("session_no", F.sum("start").over(run)).drop("start")
-    cols = ["k", "t", "v_filled", "v_before", "v_cum", "v_count", "prev", "next", "v_first", "session_no"]
+    cols = ["k", "t", "v_filled", "v_before", "v_cum", "v_count", "prev", "next", "v_first", "v_first_set", "session_no"]
     a, b = got.select(*cols), plain.select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
