@@ -14,7 +14,8 @@ import argparse
 import sys
 
 from rowsmith.plans import (
-    articles, bookings, journals, loans, models, movies, payments, players, profiles, staff, stays, tickets, weather,
+    annuities, articles, bookings, journals, loans, models, movies, payments, players, profiles, staff, staff_master,
+    stays, ticket_reports, tickets, weather,
 )
 
 JOBS = {
@@ -35,6 +36,8 @@ JOBS = {
     "approx_status_duration_quantiles": tickets.approx_duration_quantiles_job,
     "ticket_log_quarantine": tickets.quarantine_job,
     "ticket_log_partitioned_store": tickets.partitioned_store_job,
+    "ticket_path_variants": ticket_reports.path_variants_job,
+    "group_comment_keywords": ticket_reports.group_keywords_job,
     "clean_loan_applications": loans.clean_applications_job,
     "loan_null_profile": loans.null_profile_job,
     "purpose_category_counts": loans.purpose_counts_job,
@@ -51,6 +54,7 @@ JOBS = {
     "staff_job_components": staff.components_job,
     "staff_multi_job_employees": staff.multi_job_job,
     "employee_city_conflicts": staff.city_conflicts_job,
+    "staff_master_records": staff_master.master_records_job,
     "split_master_detail": journals.split_job,
     "subject_master": journals.master_job,
     "subject_block_stats": journals.block_stats_job,
@@ -58,6 +62,7 @@ JOBS = {
     "cumulative_loan_payments": payments.cumulative_job,
     "cumulative_payments_keep_gaps": payments.keep_gaps_job,
     "cumulative_payments_first_1000": payments.first_1000_job,
+    "restore_missing_payments": annuities.restore_job,
     "loan_payment_totals": payments.totals_job,
     "loan_yearly_interest_share": payments.yearly_interest_job,
     "loan_portfolio_by_month": payments.portfolio_job,
