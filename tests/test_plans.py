@@ -4,7 +4,9 @@ filters reach the scan, and partition pruning reads one band."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from rowsmith.operators.impute import impute_group_mean
 from rowsmith.plans import journals as J
 from rowsmith.plans import payments as PAY
 from rowsmith.plans import tickets as T
@@ -75,3 +77,20 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
     assert "ReadSchema: struct<objectid:bigint,restime:bigint,fieldname:string,fieldvalue:string>" in plan
     plan = _plan(PAY.loan_totals(PAY.read_schedules(spark, sf_dir)))
     assert "ReadSchema: struct<loan_id:bigint,payment_no:int,month:date,payment:float," in plan
+
+
+def test_rows_of_one_group_are_filled_by_many_tasks(spark):
+    """Without a broadcast the rows meet their group's mean in a shuffle; a dominant group must not end in one task."""
+    rows = spark.range(4000).select(
+        (F.col("id") % 1).alias("kind"), F.col("id"), F.when(F.col("id") % 2 == 0, F.col("id").cast("double")).alias("amount"))
+    held = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        filled = impute_group_mean(rows, "amount", ["kind"], "filled")
+        parts = [r.n for r in filled.groupBy(F.spark_partition_id()).agg(F.count("filled").alias("n")).collect()]
+        wrong = filled.where(F.col("filled") != F.coalesce("amount", F.lit(1999.0))).count()
+    finally:
+        for k, v in held.items():
+            spark.conf.set(k, v)
+    assert sum(parts) == 4000 and max(parts) < 2000 and wrong == 0
