@@ -18,7 +18,6 @@ import hashlib
 import os
 import re
 import struct
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -215,7 +214,8 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readers = {}
         for batch in batches:
-            for row in batch.to_pylist():
+            # One block at a time: together they may be large.
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 name = row["dictionary_hash"]
                 if name not in readers:
                     readers[name] = zstandard.ZstdDecompressor(
@@ -250,12 +250,6 @@ def read_document(spark: SparkSession, path: str, doc_id: int) -> np.ndarray | N
 def token_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the collection as a token store and check what the files hold, document by document."""
     path = write_store(documents(spark, tables_dir), fresh_run_dir(spark, "token-store"))
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [x.as_buffer() for x in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                 pa.array([zlib.crc32(x) for x in ids], pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return read_store(spark, path).mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # Native functions: no second Python worker beside the one that decompresses.
+    return read_store(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

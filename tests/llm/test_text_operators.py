@@ -320,3 +320,16 @@ def test_stages_with_missing_repeated_and_clashing_columns(spark, sf_dir):
         assert (item in texts) == (name != "decontamination"), name
     placed = stages["packing"](spark, docs, sf_dir)
     assert {r.doc_id for r in placed.select("doc_id").distinct().collect()} == {None, 9007199254740993, *range(6)}
+
+
+def test_store_is_checked_without_a_second_python_worker(spark, scratch_dir):
+    texts = [(1, "some words"), (2, None), (3, "more words, and more")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    checked = tokens.token_store_job(spark, scratch_dir)
+    assert checked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("MapInArrow") == 1
+    encode, start, expected = tokens.Encoder(tokens.tokenizer_json()), 0, []
+    for doc_id, text in texts:
+        ids = encode(text) + bytes(4)
+        expected.append((doc_id, start, len(ids) // 4, zlib.crc32(ids)))
+        start += len(ids) // 4
+    assert sorted(map(tuple, checked.collect())) == expected
