@@ -2,18 +2,20 @@
 
 Two tables are kept.  ``timeline`` has the finished rows, in parts by ticket bucket and
 period.  ``days`` has a summary for each ticket and day with changes: how the day
-begins and ends, and the seconds spent in each status.
-
-A batch changes the days that it has rows for.  What a day takes over from earlier days
-(status and group) and when the next change follows come from the summaries of its
-ticket.  Where that turns out as before, the chain ends: only days for which
-something changed are computed again, and only their parts are read and written.  So a
-late row costs no more than a punctual one, and a batch for one ticket doesn't touch
-the files of other buckets.
-
-Log rows are merged per instant by maximum, so rows that come twice change nothing.
-The timeline is switched before the summaries: a batch that stops in between is applied
-again from the same summaries and gives the same rows.
+begins and ends, what it takes over from earlier days (status and group), when the
+next change follows, and the seconds spent in each status.
+
+A batch adds to the summaries of the days that it has rows for; what the other days of
+its tickets take over follows from the summaries alone.  Only parts of the timeline with
+a day for which something changed are read and written again.  So a late row costs no
+more than a punctual one, and a batch for one ticket doesn't touch the files of other
+buckets.
+
+Rows are dealt out by ticket and day, once for each table, so a ticket with a large share
+of the log is worked on by many tasks.  Log rows are merged per instant by maximum, so
+rows that come twice change nothing.  The timeline is switched before the summaries: a
+batch that stops in between is applied again from the same summaries and gives the same
+rows.
 """
 
 from __future__ import annotations
@@ -21,8 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowsmith.plans.tickets import DAY_SECONDS, finish_timeline, ticket_instants
-from rowsmith.session import cut_lineage
+from rowsmith.plans.tickets import DAY_SECONDS, finish_timeline, ticket_instants, tracked_rows
 from rowsmith.sources.versions import latest, read_parts, replace_parts
 
 BUCKETS = 8
@@ -30,7 +31,9 @@ PERIOD_DAYS = 30
 VALUES = ["status_value", "group_value", "assigned"]
 TIMELINE = ("ticket_id long, restime long, next_restime long, status string, group_name string, status_value string, "
             "group_value string, assigned int, day long, part string")
-DAYS = ("ticket_id long, day long, first_restime long, last_status string, last_group string, first_assigned int, "
+DAYS = ("ticket_id long, day long, begin struct<restime: long, unassigned: boolean>, "
+        "last_status struct<restime: long, value: string>, last_group struct<restime: long, value: string>, "
+        "taken_over struct<status: string, group_name: string, next_restime: long>, "
         "seconds array<struct<status: string, seconds: long>>, bucket int")
 TICKET_DAY = ["ticket_id", "day"]
 
@@ -51,77 +54,76 @@ def _values(frame: DataFrame, column: str) -> list:
     return [r[0] for r in frame.select(column).distinct().collect()]
 
 
-def _merged(instants: DataFrame) -> DataFrame:
-    return instants.groupBy(*TICKET_DAY, "restime").agg(*(F.max(v).alias(v) for v in VALUES))
+def _instants(log: DataFrame) -> DataFrame:
+    rows = tracked_rows(log).withColumn("day", F.floor(F.col("restime") / DAY_SECONDS))
+    return ticket_instants(rows.repartition("objectid", "day"), "day").select(
+        F.col("objectid").alias("ticket_id"), "day", "restime", *VALUES)
 
 
-def _day_ends(instants: DataFrame) -> DataFrame:
-    """How each ticket's day begins and what it hands on."""
-    last = lambda v: F.max(F.when(F.col(v).isNotNull(), F.struct("restime", v)))[v]
-    return instants.groupBy(*TICKET_DAY).agg(
-        F.min("restime").alias("first_restime"), last("status_value").alias("last_status"),
-        last("group_value").alias("last_group"), F.min(F.struct("restime", "assigned"))["assigned"].alias("first_assigned"))
-
-
-def _taken_over(days: DataFrame) -> DataFrame:
-    """What each ticket's day takes over from earlier ones, and when the next one begins.
+def _days_with(days: DataFrame, new: DataFrame) -> DataFrame:
+    """The summaries with more instants added.  ``changed`` marks days whose timeline rows are to be made again.
 
     A ticket whose first change names no group starts in group ``''``.
     """
+    last = lambda v: F.max(F.when(F.col(v).isNotNull(), F.struct("restime", F.col(v).alias("value"))))
+    added = new.groupBy(*TICKET_DAY).agg(
+        F.min(F.struct("restime", F.col("assigned").isNull().alias("unassigned"))).alias("begin"),
+        last("status_value").alias("last_status"), last("group_value").alias("last_group"), F.lit(True).alias("changed"))
+    days = days.drop("bucket").unionByName(added, allowMissingColumns=True).repartition("ticket_id").groupBy(*TICKET_DAY).agg(
+        F.min("begin").alias("begin"), *(F.max(c).alias(c) for c in ("last_status", "last_group", "taken_over", "seconds", "changed")))
     order = Window.partitionBy("ticket_id").orderBy("day")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    start = F.when(F.first("first_assigned").over(order).isNull(), "")
-    return days.select(*TICKET_DAY, F.last("last_status", True).over(earlier).alias("status_before"),
-                       F.coalesce(F.last("last_group", True).over(earlier), start).alias("group_before"),
-                       F.lead("first_restime").over(order).alias("next_day_restime"))
-
-
-def _filled(instants: DataFrame, taken_over: DataFrame) -> DataFrame:
-    """The timeline rows of whole days."""
+    start = F.when(F.first("begin.unassigned").over(order), "")
+    return days.withColumn("now", F.struct(
+        F.last("last_status.value", True).over(earlier).alias("status"),
+        F.coalesce(F.last("last_group.value", True).over(earlier), start).alias("group_name"),
+        F.lead("begin.restime").over(order).alias("next_restime"))).select(
+            *TICKET_DAY, "begin", "last_status", "last_group", F.col("now").alias("taken_over"), "seconds",
+            (F.col("changed").isNotNull() | ~F.col("now").eqNullSafe(F.col("taken_over"))).alias("changed"))
+
+
+def _filled(instants: DataFrame, days: DataFrame) -> DataFrame:
+    """The timeline rows of whole days; instants may repeat."""
+    merged = instants.repartition(*TICKET_DAY).groupBy(*TICKET_DAY, "restime").agg(*(F.max(v).alias(v) for v in VALUES))
     order = Window.partitionBy(*TICKET_DAY).orderBy("restime")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return instants.join(taken_over, TICKET_DAY).select(
-        "ticket_id", "restime", F.coalesce(F.lead("restime").over(order), "next_day_restime").alias("next_restime"),
-        F.coalesce(F.last("status_value", True).over(so_far), "status_before").alias("status"),
-        F.coalesce(F.last("group_value", True).over(so_far), "group_before").alias("group_name"), *VALUES, "day")
+    return merged.join(days.select(*TICKET_DAY, "taken_over"), TICKET_DAY).select(
+        "ticket_id", "restime", F.coalesce(F.lead("restime").over(order), "taken_over.next_restime").alias("next_restime"),
+        F.coalesce(F.last("status_value", True).over(so_far), "taken_over.status").alias("status"),
+        F.coalesce(F.last("group_value", True).over(so_far), "taken_over.group_name").alias("group_name"), *VALUES, "day")
 
 
-def _summaries(rows: DataFrame) -> DataFrame:
-    spent = rows.groupBy(*TICKET_DAY, "status").agg(F.sum(F.col("next_restime") - F.col("restime")).alias("seconds"))
-    spent = spent.groupBy(*TICKET_DAY).agg(F.collect_list(F.struct("status", "seconds")).alias("seconds"))
-    return _day_ends(rows).join(spent, TICKET_DAY)
+def _spent(timeline: DataFrame) -> DataFrame:
+    """Seconds in each status by ticket and day."""
+    rows = timeline.select(*TICKET_DAY, "status", (F.col("next_restime") - F.col("restime")).alias("seconds"))
+    return rows.repartition(*TICKET_DAY).groupBy(*TICKET_DAY, "status").agg(F.sum("seconds").alias("seconds")).groupBy(
+        *TICKET_DAY).agg(F.collect_list(F.struct("status", "seconds")).alias("seconds"))
 
 
 def apply_changes(log: DataFrame, folder: str, buckets: int = BUCKETS) -> None:
     """Bring both tables up to date with more log rows, in any order.  ``buckets`` stays the same for good."""
-    spark = log.sparkSession
-    new = cut_lineage(ticket_instants(log).select(
-        F.col("objectid").alias("ticket_id"), "restime", *VALUES, F.floor(F.col("restime") / DAY_SECONDS).alias("day")))
-    touched = new.select(*TICKET_DAY).distinct()
-    ticket_buckets = _values(new.select(_bucket(buckets).alias("b")), "b")
-    if not ticket_buckets:
-        return
-    summaries = _stored(spark, f"{folder}/days", ticket_buckets, DAYS)
-    before = summaries.join(new.select("ticket_id").distinct(), "ticket_id", "left_semi")
-
-    # How the touched days end now, and with that what all days of their tickets take over.
-    held = _stored(spark, f"{folder}/timeline", _values(touched.select(_part(buckets).alias("p")), "p"), TIMELINE)
-    ends = _day_ends(_merged(held.join(touched, TICKET_DAY, "left_semi").select(*new.columns).unionByName(new)))
-    now = _taken_over(ends.unionByName(before.join(touched, TICKET_DAY, "left_anti").select(*ends.columns)))
-    now = cut_lineage(now)
-    changed = now.subtract(_taken_over(before)).select(*TICKET_DAY).union(touched).distinct()
-    affected = cut_lineage(now.join(changed, TICKET_DAY))
-
-    parts = _values(affected.select(_part(buckets).alias("p")), "p")
-    held = _stored(spark, f"{folder}/timeline", parts, TIMELINE)
-    again = held.join(affected, TICKET_DAY, "left_semi").select(*new.columns)
-    rows = cut_lineage(_filled(_merged(again.unionByName(new)), affected))
-    others = held.join(affected, TICKET_DAY, "left_anti")
-    replace_parts(others.unionByName(rows.withColumn("part", _part(buckets))).hint("rebalance", "part"),
-                  f"{folder}/timeline", "part", parts)
-    replace_parts(summaries.join(affected, TICKET_DAY, "left_anti").unionByName(
-        _summaries(rows).withColumn("bucket", _bucket(buckets))).hint("rebalance", "bucket"),
-        f"{folder}/days", "bucket", ticket_buckets)
+    new = _instants(log).persist()
+    try:
+        ticket_buckets = _values(new.select(_bucket(buckets).alias("b")), "b")
+        if ticket_buckets:
+            days = _days_with(_stored(log.sparkSession, f"{folder}/days", ticket_buckets, DAYS), new).persist()
+            try:
+                _replace(new, days, folder, buckets, ticket_buckets)
+            finally:
+                days.unpersist()
+    finally:
+        new.unpersist()
+
+
+def _replace(new: DataFrame, days: DataFrame, folder: str, buckets: int, ticket_buckets: list) -> None:
+    spark, timeline = new.sparkSession, f"{folder}/timeline"
+    parts = _values(days.where("changed").select(_part(buckets).alias("p")), "p")
+    held = _stored(spark, timeline, parts, TIMELINE).select(*new.columns)
+    rows = _filled(held.unionByName(new), days.where(_part(buckets).isin(parts)))
+    replace_parts(rows.withColumn("part", _part(buckets)).hint("rebalance", "part"), timeline, "part", parts)
+    again = days.where("changed").drop("seconds").join(_spent(read_parts(spark, timeline, parts)), TICKET_DAY)
+    replace_parts(days.where("not changed").unionByName(again).drop("changed").withColumn("bucket", _bucket(buckets)).hint(
+        "rebalance", "bucket"), f"{folder}/days", "bucket", ticket_buckets)
 
 
 def current_timeline(spark: SparkSession, folder: str) -> DataFrame:

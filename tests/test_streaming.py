@@ -114,6 +114,23 @@ def test_a_batch_for_one_ticket_leaves_the_files_of_others(spark, small_dir, scr
         assert changed and {p.split("-")[0] for p in changed} == {str(bucket)} and len(now) >= len(parts)
 
 
+def test_a_batch_reads_what_is_held_once(spark, scratch_dir, monkeypatch):
+    # log rows made up for the test; the second batch changes a day that is held and what the next one takes over
+    first = [(1, 10, "status", "a"), (1, 200_000, "GNAME2", "g"), (2, 30, "status", "a")]
+    late = [(1, 20, "status", "z")]
+    K.apply_changes(spark.createDataFrame(first, LOG_SCHEMA), scratch_dir)
+    read, stored = [], K._stored
+
+    def noted(spark, table, *rest):
+        read.append(os.path.basename(table))
+        return stored(spark, table, *rest)
+
+    monkeypatch.setattr(K, "_stored", noted)
+    K.apply_changes(spark.createDataFrame(late, LOG_SCHEMA), scratch_dir)
+    assert sorted(read) == ["days", "timeline"]
+    same(K.current_timeline(spark, scratch_dir), T.status_timeline(spark.createDataFrame(first + late, LOG_SCHEMA)))
+
+
 def test_hourly_changes_stream_counts_late_rows(spark, small_dir, scratch_dir):
     log = read_table(spark, small_dir, "ticket_log")
     landing, target, history, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "out", "hist", "ckpt"))
