@@ -35,11 +35,22 @@ def _hashed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("h", F.transform(sql_words(F.col("line")), lambda w: F.xxhash64(w))).drop("line")
 
 
-def split_lines(docs: DataFrame) -> DataFrame:
-    """Rows ``(place, line)``; the place orders lines by document, then position.  Documents without id come last."""
+def split_lines(docs: DataFrame, *others: str) -> DataFrame:
+    """Rows ``(place, line)`` and other columns; the place orders lines by document, then position.
+
+    Documents without id come last.
+    """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("id")
-    return docs.select(order, row_key().alias("row"), F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")).select(
-        F.struct("id", "row", "line_no").alias("place"), "line")
+    return docs.select(order, row_key().alias("row"), F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"), *others).select(
+        F.struct("id", "row", "line_no").alias("place"), "line", *others)
+
+
+def lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows ``(place, line)`` for some places only; other lines go before anything is shuffled."""
+    numbers = cut_lineage(places.groupBy(F.col("place.row").alias("held")).agg(
+        F.collect_set("place.line_no").alias("numbers")))
+    held = docs.select("doc_id", "text").join(small(numbers), row_key() == F.col("held"))
+    return split_lines(held, "numbers").where(F.array_contains("numbers", F.col("place.line_no"))).drop("numbers")
 
 
 def token_classes(docs: DataFrame) -> list[int]:
@@ -62,7 +73,7 @@ def _tokens(lines: DataFrame, classes: list[int]) -> DataFrame:
     rest = ", ".join(f"h[i + {k}]" for k in range(1, TOKEN_WORDS))
     # A constant that the optimizer folds into one array.
     table = F.split(F.lit(",".join(map(str, classes))), ",").cast("array<bigint>")
-    rank = lambda t: F.shiftleft(F.element_at(table, F.pmod(t, F.lit(SKETCH)).cast("int") + 1), 57)
+    rank = lambda t: F.shiftleft(F.element_at(table, t.bitwiseAND(F.lit(SKETCH - 1)).cast("int") + 1), 57)
     return _hashed(lines).withColumn("tokens", F.expr(f"""
         CASE WHEN size(h) >= {TOKEN_WORDS}
              THEN transform(slice(h, 1, size(h) - {TOKEN_WORDS - 1}), (x, i) -> xxhash64(x, {rest}))
@@ -79,7 +90,7 @@ def _near(n: str, m: str, similarity: float) -> Column:
 def _parities(tokens: str) -> Column:
     """64 bits, each telling whether an odd number of tokens falls to it."""
     return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(t, F.lit(64)).cast("int"))))
+        F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(F.lit(63)).cast("int"))))
 
 
 def _comparable(similarity: float) -> Column:
@@ -146,8 +157,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     later = cut_lineage(met.alias("a").join(met.alias("b"), _comparable(similarity), "left_semi"))
     met = cut_lineage(later.unionByName(met.alias("b").join(later.alias("a"), _comparable(similarity), "left_semi")).distinct())
     chosen = cut_lineage(met.select("set", "place").distinct())
-    held = docs.join(small(chosen.select(F.col("place.row").alias("held")).distinct()), row_key() == F.col("held"), "left_semi")
-    full = cut_lineage(_tokens(split_lines(held).join(chosen, "place"), classes).select("set", size.alias("n"), "tokens"))
+    full = cut_lineage(_tokens(lines_at(docs, chosen).join(chosen, "place"), classes).select("set", size.alias("n"), "tokens"))
     matched = _matched(met, full, similarity)
     verdicts = sets.join(matched, F.col("set") == F.col("similar"), "left").select(
         "set", "first", F.col("similar").isNotNull().alias("matched"), "count").where((F.col("count") > 1) | F.col("matched"))

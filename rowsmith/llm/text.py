@@ -97,7 +97,7 @@ def window_hashes(h: np.ndarray, width: int, base: int = 0x9E3779B97F4A7C15) ->
 
 def sql_words(text: Column) -> Column:
     """The words of a text as an array of strings, in native functions; empty for NULL."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), BLANK_PATTERN), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANK_PATTERN), "")
 
 
 def ascii_lower(word: Column) -> Column:

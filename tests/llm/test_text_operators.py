@@ -173,6 +173,16 @@ def test_line_removal_equals_brute_force(docs, rows, nothing):
     assert lines.without_repeated_lines(nothing).count() == 0
 
 
+def test_chosen_lines_are_read_without_shuffling_the_others(spark):
+    docs = spark.createDataFrame([(1, "a\n\nb c\nd"), (1, "e\nf"), (None, "g\nh"), (2, None), (3, "a\nb c")], "doc_id long, text string")
+    every = lines.split_lines(docs)
+    chosen = every.where("line IN ('b c', 'f', 'g')").select("place")
+    found = lines.lines_at(docs, chosen)
+    assert sorted((r.place.id, r.place.line_no, r.line) for r in found.collect()) == [
+        (1, 1, "f"), (1, 2, "b c"), (3, 1, "b c"), ((1 << 63) - 1, 0, "g")]
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quality_facts_equal_brute_force(docs, rows, nothing):
     found = by_id(quality.judge(docs, quality.log_ratios(docs, docs.limit(5))))
     for i, text, *_ in rows:
